@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from chemfold.operators import assays as assay_ops
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
+from chemfold.operators.export import PRESETS, record_rows
+from chemfold.operators.features import FEATURE_SETS, compute_features
 from chemfold.operators.merge import index_assays, merge_assays
+from chemfold.operators.vocabulary import build_vocabulary, clean_features
 from chemfold.sources.stages import read_stage, stage_complete, write_stage
 from chemfold.session import new_run_dir
 from chemfold.tables import read_table
@@ -119,7 +122,68 @@ class Release:
         """Stage ``merged_data``: valid compounds with their label vectors."""
         return self.stage("merged_data", lambda: merge_assays(
             self.valid_compounds(), self.assays_processed(), self.assay_index(), self.dataset)
-            .select("dataset", "mol_id", "record_no", "labels", "atoms", "bonds"))
+            .select("dataset", "mol_id", "record_no", "labels", "atoms", "bonds"),
+            num_partitions=self.num_partitions)
+
+
+    # -- features ------------------------------------------------------------
+    def features_semisparse(self) -> DataFrame:
+        """Stage ``features_semisparse``: CATS2D, SHED, PubChem, maccs_fp and rdkit_fp."""
+        return self.stage("features_semisparse", lambda: compute_features(
+            self.merged(), "semisparse", self.table("key_catalog")).drop("atoms", "bonds"))
+
+    def features_sparse(self) -> DataFrame:
+        """Stage ``features_sparse``: ECFC4, ECFC6 and DFS8 count maps."""
+        return self.stage("features_sparse", lambda: compute_features(
+            self.merged(), "sparse").drop("atoms", "bonds"))
+
+    def features_tox_partial(self) -> DataFrame:
+        """Stage ``features_tox_morgan_partial``: merged compounds with tox_fp, read by the Morgan step."""
+        return self.stage("features_tox_morgan_partial", lambda: compute_features(
+            self.merged(), "tox", self.table("key_catalog")))
+
+    def features_tox_morgan(self) -> DataFrame:
+        """Stage ``features_tox_morgan``: the tox table with morgan_fp appended."""
+        return self.stage("features_tox_morgan", lambda: compute_features(
+            self.features_tox_partial(), "morgan").drop("atoms", "bonds"))
+
+    # -- cleaning --------------------------------------------------------------
+    def vocabulary(self, branch: str) -> DataFrame:
+        """Stage ``features_<branch>_clean/vocabulary`` for the keyed features of a branch."""
+        table = self.features_semisparse() if branch == "semisparse" else self.features_sparse()
+        return self.stage(f"features_{branch}_clean/vocabulary",
+                          lambda: build_vocabulary(table, CLEANED[branch]))
+
+    def cleaned(self, branch: str) -> DataFrame:
+        """Stage ``features_<branch>_clean/data_clean``: keyed features as sparse vectors."""
+        def build():
+            table = self.features_semisparse() if branch == "semisparse" else self.features_sparse()
+            return clean_features(table, CLEANED[branch], self.vocabulary(branch)) \
+                .drop(*CLEANED[branch])
+        return self.stage(f"features_{branch}_clean/data_clean", build)
+
+    # -- export ----------------------------------------------------------------
+    def export_table(self, preset: str) -> DataFrame:
+        if preset == "semisparse":
+            return self.cleaned("semisparse")
+        if preset == "sparse":
+            return self.cleaned("sparse")
+        return self.features_tox_morgan()
+
+    def records(self, preset: str) -> DataFrame:
+        """Write ``records_<preset>/fold=<k>/*.tfrecord`` once per run; return the record rows."""
+        from chemfold.sources.tfrecord import write_tfrecords
+        name = f"records_{preset}"
+        rows = record_rows(self.export_table(preset), PRESETS[preset], self.table("cluster_map"))
+        have = name in self._done or (self.resume and stage_complete(self.spark, self.run_dir, name))
+        if not have:
+            write_tfrecords(rows, os.path.join(self.run_dir, name), partition_by="fold")
+        self._done.add(name)
+        return rows
+
+
+# Keyed features that each branch prunes and re-encodes; bit features are exported as they are.
+CLEANED = {"semisparse": ["CATS2D", "SHED"], "sparse": ["ECFC4", "ECFC6", "DFS8"]}
 
 
 # -- registered jobs: each takes (spark, source_dir) and returns a DataFrame ----
@@ -154,3 +218,18 @@ def index_assays_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_assays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled compounds with their label vectors, written once as ``merged_data``."""
     return Release(spark, source_dir).merged().select("dataset", "mol_id", "record_no", "labels")
+
+
+def export_tfrecords_semisparse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training records with CATS2D_clean, SHED_clean, PubChem, maccs_fp and rdkit_fp, by fold."""
+    return Release(spark, source_dir).records("semisparse")
+
+
+def export_tfrecords_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training records with ECFC4_clean, ECFC6_clean and DFS8_clean, by fold."""
+    return Release(spark, source_dir).records("sparse")
+
+
+def export_tfrecords_tox_morgan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training records with morgan_fp and tox_fp, by fold."""
+    return Release(spark, source_dir).records("tox_morgan")
