@@ -27,6 +27,7 @@ from chemfold.operators.export import PRESETS, record_rows
 from chemfold.operators.features import FEATURE_SETS, compute_features
 from chemfold.operators.merge import index_assays, merge_assays
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
+from chemfold.sources.sdf import shard_records
 from chemfold.sources.stages import read_stage, stage_complete, write_stage
 from chemfold.session import new_run_dir
 from chemfold.tables import read_table
@@ -98,6 +99,11 @@ class Release:
             return sdf_to_compounds(records, self.dataset)
         return self.stage("chembl/compounds", build)
 
+    def shards(self, num_shards: int = 100) -> DataFrame:
+        """Write ``chembl/data/sdf_shards/shard=<k>/`` and return (record_no, shard)."""
+        path = os.path.join(self.run_dir, "chembl", "data", "sdf_shards")
+        return shard_records(self.table("sdf_records"), path, num_shards)
+
     def quarantine(self) -> DataFrame:
         """Stage ``chembl/quarantine``: records that failed to parse, with the original text."""
         def build():
@@ -233,3 +239,8 @@ def export_tfrecords_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_tfrecords_tox_morgan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training records with morgan_fp and tox_fp, by fold."""
     return Release(spark, source_dir).records("tox_morgan")
+
+
+def shard_sdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every structure record written to one of 100 SDF shards; (record_no, shard)."""
+    return Release(spark, source_dir).shards(100)
