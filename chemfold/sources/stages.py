@@ -36,10 +36,14 @@ def read_stage(spark: SparkSession, run_dir: str, name: str, schema=None) -> Dat
     return reader.parquet(stage_path(run_dir, name))
 
 
-def stage_complete(spark: SparkSession, run_dir: str, name: str) -> bool:
-    """True when the stage has been written completely (its ``_SUCCESS`` marker exists)."""
-    marker = os.path.join(stage_path(run_dir, name), "_SUCCESS")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, checked through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(marker)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def stage_complete(spark: SparkSession, run_dir: str, name: str) -> bool:
+    """True when the stage has been written completely (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, os.path.join(stage_path(run_dir, name), "_SUCCESS"))
