@@ -187,6 +187,44 @@ class Release:
         self._done.add(name)
         return rows
 
+    # -- publishing ------------------------------------------------------------
+    def publish(self, results_dir: str) -> DataFrame:
+        """Copy the run's stage tables and record sets to ``results_dir``; list what was published.
+
+        Refuses to overwrite an existing results location.  Record sets are
+        written again from their rows with the TFRecord sink, so no file passes
+        through the Spark driver, and are counted from the published files.
+        """
+        from chemfold.sources.publish import publish_tables
+        from chemfold.sources.tfrecord import tfrecord_stats, write_tfrecords
+        listed = {
+            "assays": self.assays_flat(),
+            "compounds": self.compounds(),
+            "assays_processed": self.assays_processed(),
+            "merged_data": self.merged(),
+        }
+        for preset in PRESETS:
+            self.records(preset)
+        listing = publish_tables(self.spark, listed, results_dir)
+        unlisted = {
+            "assay_index": self.assay_index(),
+            "features_semisparse": self.features_semisparse(),
+            "features_sparse": self.features_sparse(),
+            "features_tox_morgan": self.features_tox_morgan(),
+            "features_semisparse_clean/data_clean": self.cleaned("semisparse"),
+            "features_sparse_clean/data_clean": self.cleaned("sparse"),
+        }
+        for name, df in unlisted.items():
+            df.write.mode("errorifexists").parquet(os.path.join(results_dir, name))
+        counts = []
+        for preset in PRESETS:
+            path = os.path.join(results_dir, f"records_{preset}")
+            write_tfrecords(record_rows(self.export_table(preset), PRESETS[preset], self.table("cluster_map")),
+                            path, partition_by="fold")
+            n = tfrecord_stats(self.spark, path).agg(F.sum("n_records")).first()[0] or 0
+            counts.append((f"records_{preset}", int(n)))
+        return listing.unionByName(self.spark.createDataFrame(counts, "name string, n_rows bigint"))
+
 
 # Keyed features that each branch prunes and re-encodes; bit features are exported as they are.
 CLEANED = {"semisparse": ["CATS2D", "SHED"], "sparse": ["ECFC4", "ECFC6", "DFS8"]}
@@ -244,3 +282,47 @@ def export_tfrecords_tox_morgan(spark: SparkSession, source_dir: str) -> DataFra
 def shard_sdf(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every structure record written to one of 100 SDF shards; (record_no, shard)."""
     return Release(spark, source_dir).shards(100)
+
+
+def _code_version() -> str:
+    import hashlib
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for base, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(base, f), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:10]
+
+
+def run_release(spark: SparkSession, source_dir: str, run_id: str | None = None,
+                num_partitions: int = 200) -> DataFrame:
+    """Run the whole workflow and publish it; a rerun of the same run resumes where it stopped.
+
+    The run id defaults to a digest of the source location and the code
+    version, so rerunning after a stop reuses every completed stage, and a
+    run that is already published is listed rather than recomputed.
+    """
+    from chemfold.session import runs_root
+    import hashlib
+    if run_id is None:
+        run_id = "release-" + hashlib.sha1(f"{os.path.abspath(source_dir)}|{_code_version()}".encode()) \
+            .hexdigest()[:12]
+    root = runs_root(spark)
+    release = Release(spark, source_dir, run_dir=os.path.join(root, run_id),
+                      num_partitions=num_partitions, resume=True)
+    results_dir = os.path.join(root, "results", run_id)
+    listing = os.path.join(release.run_dir, "published.parquet")
+    if stage_complete(spark, release.run_dir, "published.parquet"):
+        return spark.read.parquet(listing)
+    release.publish(results_dir).coalesce(1).write.mode("overwrite").parquet(listing)
+    return spark.read.parquet(listing)
+
+
+def store_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the workflow in a fresh run and publish its outputs; ``name, n_rows`` per item."""
+    from chemfold.session import runs_root
+    release = Release(spark, source_dir)
+    results_dir = os.path.join(runs_root(spark), "results", os.path.basename(release.run_dir))
+    return release.publish(results_dir).where(~F.col("name").isin("assay_index"))

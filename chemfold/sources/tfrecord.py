@@ -306,3 +306,74 @@ def write_tfrecords(df, path: str, partition_by: str | None = None) -> None:
     if partition_by:
         writer = writer.option("partitionBy", partition_by)
     writer.save(path)
+
+
+# -- reading back -----------------------------------------------------------------
+
+def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+    shift = result = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return result, pos
+        shift += 7
+
+
+def _fields(buf: bytes):
+    pos = 0
+    while pos < len(buf):
+        key, pos = _read_varint(buf, pos)
+        number, wire = key >> 3, key & 7
+        if wire != 2:
+            raise ValueError("unexpected wire type in Example")
+        length, pos = _read_varint(buf, pos)
+        yield number, buf[pos:pos + length]
+        pos += length
+
+
+def decode_example(payload: bytes) -> dict:
+    """Decode a serialized ``tf.train.Example`` into ``{name: list of values}``."""
+    out = {}
+    for _, features in _fields(payload):
+        for _, entry in _fields(features):
+            name, value = None, []
+            for num, part in _fields(entry):
+                if num == 1:
+                    name = part.decode("utf-8")
+                else:
+                    for kind, body in _fields(part):
+                        lists = list(_fields(body))
+                        if kind == 1:
+                            value = [v for _, v in lists]
+                        elif kind == 2:
+                            raw = b"".join(v for _, v in lists)
+                            value = list(struct.unpack(f"<{len(raw) // 4}f", raw))
+                        else:
+                            raw = b"".join(v for _, v in lists)
+                            pos, value = 0, []
+                            while pos < len(raw):
+                                v, pos = _read_varint(raw, pos)
+                                value.append(v - (1 << 64) if v >= 1 << 63 else v)
+            out[name] = value
+    return out
+
+
+def tfrecord_stats(spark, path: str):
+    """``path, n_records, checksums_ok`` for every ``.tfrecord`` file under ``path``."""
+    import pandas as pd
+
+    def count(batches):
+        for pdf in batches:
+            rows = []
+            for p, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    rows.append((p, len(read_records(bytes(content))), True))
+                except (ValueError, struct.error):
+                    rows.append((p, 0, False))
+            yield pd.DataFrame(rows, columns=["path", "n_records", "checksums_ok"])
+
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.tfrecord").load(path).select("path", "content"))
+    return files.mapInPandas(count, "path string, n_records bigint, checksums_ok boolean")
