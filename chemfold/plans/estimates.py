@@ -1,8 +1,10 @@
 """Sizing estimates: distinct counts, quantiles and frequent keys.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Spark's mergeable quantile summaries (``percentile_approx``); both are
-built map-side and merged, so a dominant assay costs no more than its rows.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which keep
+exact hash coupons while a group is small and switch to HLL registers as it
+grows, so tiny assays are counted without register collisions; quantiles use
+Spark's mergeable quantile summaries (``percentile_approx``).  Both are built
+map-side and merged, so a dominant assay costs no more than its rows.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from chemfold.operators import features as FT
 from chemfold.plans.release import Release
 from chemfold.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches.
-COMPOUNDS_RSD = 0.01
-PATH_KEYS_RSD = 0.005
+# log2 of the HLL sketch size: relative standard error about 1.04 / 2**(k/2).
+COMPOUNDS_LG_K = 14
+PATH_KEYS_LG_K = 16
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +28,8 @@ def approx_compounds_per_assay(spark: SparkSession, source_dir: str) -> DataFram
     """Estimated distinct compounds measured in each raw assay."""
     acts = read_table(spark, source_dir, "activities")
     return acts.groupBy("assay_id").agg(
-        F.approx_count_distinct("molregno", COMPOUNDS_RSD).cast("double").alias("n_compounds_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("molregno", COMPOUNDS_LG_K)).cast("double")
+        .alias("n_compounds_est"))
 
 
 def approx_pactivity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def approx_distinct_path_keys(spark: SparkSession, source_dir: str) -> DataFrame
     """Exact number of valid compounds and the estimated number of distinct DFS8 keys."""
     return _path_keys(spark, source_dir).agg(
         F.count_distinct("mol_id").alias("n_compounds"),
-        F.approx_count_distinct("key", PATH_KEYS_RSD).cast("double").alias("n_keys_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", PATH_KEYS_LG_K)).cast("double").alias("n_keys_est"))
 
 
 def approx_frequent_path_keys(spark: SparkSession, source_dir: str, support: float = 0.01) -> DataFrame:
@@ -64,8 +67,3 @@ def approx_frequent_path_keys(spark: SparkSession, source_dir: str, support: flo
     return freq.where(F.col("_f") >= F.lit(support * n)).select(
         "key", F.col("_f").cast("double").alias("freq_est"))
 
-
-APPROX_COMPOUNDS_PER_ASSAY_SQL = """
-SELECT assay_id, CAST(count(DISTINCT molregno) AS DOUBLE) AS n_compounds_est
-FROM activities GROUP BY assay_id
-"""
