@@ -28,8 +28,8 @@ ERROR_CODES = ["v3000", "multiple_records", "bad_counts", "truncated", "bad_bond
 
 
 def _int_field(line: Column, start: int, length: int) -> Column:
-    return F.expr("try_cast(NULL AS INT)") if line is None else \
-        F.trim(F.substring(line, start, length)).try_cast("int")
+    """The integer in a fixed-width field (1-based columns), NULL when it is not one."""
+    return F.trim(F.substring(line, start, length)).try_cast("int")
 
 
 def _charge_from_code(line: Column) -> Column:

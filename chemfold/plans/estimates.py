@@ -43,7 +43,7 @@ def approx_pactivity_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _path_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    valid = Release(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
+    valid = Release.shared(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
     return FT.dfs8(valid).select("mol_id", F.explode_outer(F.map_keys("DFS8")).alias("key"))
 
 

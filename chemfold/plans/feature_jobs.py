@@ -17,7 +17,7 @@ from chemfold.plans.release import Release
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Release(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
+    return Release.shared(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
 
 
 def _merged(release: Release) -> DataFrame:
@@ -73,7 +73,7 @@ def dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _keys(spark: SparkSession, source_dir: str, key_set: str, name: str) -> DataFrame:
-    release = Release(spark, source_dir)
+    release = Release.shared(spark, source_dir)
     compounds = release.valid_compounds().select("mol_id", "atoms", "bonds")
     return FT.structural_keys(compounds, release.table("key_catalog"), key_set, name).select("mol_id", name)
 
@@ -116,7 +116,7 @@ def duplicate_structures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fold_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds whose identical structure also sits in another fold."""
-    release = Release(spark, source_dir)
+    release = Release.shared(spark, source_dir)
     folded = assign_folds(release.merged().select("mol_id", "atoms", "bonds"), release.table("cluster_map"))
     hashed = _structure_groups(folded)
     folds = (hashed.select("structure", "fold").distinct()
@@ -131,7 +131,7 @@ def fold_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- merged-compound features ----------------------------------------------------
 
 def _feature(spark: SparkSession, source_dir: str, fn, name: str) -> DataFrame:
-    return fn(_merged(Release(spark, source_dir))).select("mol_id", name)
+    return fn(_merged(Release.shared(spark, source_dir))).select("mol_id", name)
 
 
 def ecfc4(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,23 +166,23 @@ def morgan_fp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compute_semisparse_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds with the semisparse set, stored as ``features_semisparse``."""
-    return Release(spark, source_dir).features_semisparse().select(
+    return Release.shared(spark, source_dir).features_semisparse().select(
         "mol_id", *FT.FEATURE_SETS["semisparse"])
 
 
 def compute_sparse_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds with the sparse set, stored as ``features_sparse``."""
-    return Release(spark, source_dir).features_sparse().select("mol_id", *FT.FEATURE_SETS["sparse"])
+    return Release.shared(spark, source_dir).features_sparse().select("mol_id", *FT.FEATURE_SETS["sparse"])
 
 
 def compute_tox_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds with tox_fp, stored as the partial table the Morgan step reads."""
-    return Release(spark, source_dir).features_tox_partial().select("mol_id", "tox_fp")
+    return Release.shared(spark, source_dir).features_tox_partial().select("mol_id", "tox_fp")
 
 
 def compute_morgan_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tox feature table with morgan_fp appended, stored as ``features_tox_morgan``."""
-    return Release(spark, source_dir).features_tox_morgan().select("mol_id", "tox_fp", "morgan_fp")
+    return Release.shared(spark, source_dir).features_tox_morgan().select("mol_id", "tox_fp", "morgan_fp")
 
 
 # -- vocabularies -----------------------------------------------------------------
@@ -190,23 +190,23 @@ def compute_morgan_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_vocabulary_dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
     """DFS8 keys found in at least two merged compounds, with dense ids by frequency."""
     from chemfold.operators.vocabulary import build_vocabulary
-    table = FT.dfs8(_merged(Release(spark, source_dir))).drop("atoms", "bonds")
+    table = FT.dfs8(_merged(Release.shared(spark, source_dir))).drop("atoms", "bonds")
     return build_vocabulary(table, ["DFS8"])
 
 
 def clean_features_dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
     """DFS8 counts of every merged compound as a sparse vector over the DFS8 vocabulary."""
     from chemfold.operators.vocabulary import clean_features
-    table = FT.dfs8(_merged(Release(spark, source_dir))).drop("atoms", "bonds")
+    table = FT.dfs8(_merged(Release.shared(spark, source_dir))).drop("atoms", "bonds")
     return clean_features(table, ["DFS8"]).select("mol_id", "DFS8_clean")
 
 
 def clean_sparse_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """ECFC4, ECFC6 and DFS8 pruned to corpus vocabularies and re-encoded as sparse vectors."""
-    return Release(spark, source_dir).cleaned("sparse").select(
+    return Release.shared(spark, source_dir).cleaned("sparse").select(
         "mol_id", "ECFC4_clean", "ECFC6_clean", "DFS8_clean")
 
 
 def clean_semisparse_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """CATS2D and SHED pruned to corpus vocabularies and re-encoded as sparse vectors."""
-    return Release(spark, source_dir).cleaned("semisparse").select("mol_id", "CATS2D_clean", "SHED_clean")
+    return Release.shared(spark, source_dir).cleaned("semisparse").select("mol_id", "CATS2D_clean", "SHED_clean")

@@ -58,9 +58,38 @@ def export_assays(activities: DataFrame, assays: DataFrame, molecules: DataFrame
                     "activity_comment", "deposited_at"))
 
 
+_SHARED: dict[tuple, "Release"] = {}
+
+
+def _source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Names, sizes and modification times of the source tables' files."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 class Release:
     """One run of the workflow over a release's source tables."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, source_dir: str) -> "Release":
+        """The run that jobs over ``source_dir`` share within this session.
+
+        Stage tables are computed once and read by every later job, as the
+        workflow's branches read one stored merged table.  A change to any
+        source file (size or modification time) starts a new run.
+        """
+        key = (id(spark.sparkContext), os.path.abspath(source_dir), _source_fingerprint(spark, source_dir))
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, source_dir)
+        return _SHARED[key]
+
     def __init__(self, spark: SparkSession, source_dir: str, run_dir: str | None = None,
                  num_partitions: int = 200, dataset: str = DATASET, resume: bool = False,
                  min_compounds: int = 100):
@@ -102,7 +131,12 @@ class Release:
     def shards(self, num_shards: int = 100) -> DataFrame:
         """Write ``chembl/data/sdf_shards/shard=<k>/`` and return (record_no, shard)."""
         path = os.path.join(self.run_dir, "chembl", "data", "sdf_shards")
-        return shard_records(self.table("sdf_records"), path, num_shards)
+        records = self.table("sdf_records")
+        if "sdf_shards" in self._done:
+            from chemfold.sources.sdf import shard_of
+            return records.select("record_no", shard_of(F.col("record_no"), num_shards).alias("shard"))
+        self._done.add("sdf_shards")
+        return shard_records(records, path, num_shards)
 
     def quarantine(self) -> DataFrame:
         """Stage ``chembl/quarantine``: records that failed to parse, with the original text."""
@@ -234,54 +268,54 @@ CLEANED = {"semisparse": ["CATS2D", "SHED"], "sparse": ["ECFC4", "ECFC6", "DFS8"
 
 def export_sqlite_assays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat measurement table, written as the run's assays stage table."""
-    return Release(spark, source_dir).assays_flat().select(*FLAT_COLUMNS)
+    return Release.shared(spark, source_dir).assays_flat().select(*FLAT_COLUMNS)
 
 
 def process_assays(spark: SparkSession, source_dir: str) -> DataFrame:
     """One label per compound and usable assay, written as the processed assays stage."""
-    return Release(spark, source_dir).assays_processed().select(
+    return Release.shared(spark, source_dir).assays_processed().select(
         "mol_id", "assay_id", "label", "n_measurements")
 
 
 def sdf_to_compounds_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every structure record parsed into a compound row, written as the compounds stage."""
-    return Release(spark, source_dir).compounds().select(
+    return Release.shared(spark, source_dir).compounds().select(
         "record_no", "dataset", "mol_id", "atoms", "bonds", "error")
 
 
 def quarantine_sdf_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that fail to parse, set apart with their error and original text."""
-    return Release(spark, source_dir).quarantine()
+    return Release.shared(spark, source_dir).quarantine()
 
 
 def index_assays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense 0-based assay index in ascending assay id order."""
-    return Release(spark, source_dir).assay_index().select("dataset", "assay_id", "assay_idx")
+    return Release.shared(spark, source_dir).assay_index().select("dataset", "assay_id", "assay_idx")
 
 
 def merge_assays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled compounds with their label vectors, written once as ``merged_data``."""
-    return Release(spark, source_dir).merged().select("dataset", "mol_id", "record_no", "labels")
+    return Release.shared(spark, source_dir).merged().select("dataset", "mol_id", "record_no", "labels")
 
 
 def export_tfrecords_semisparse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training records with CATS2D_clean, SHED_clean, PubChem, maccs_fp and rdkit_fp, by fold."""
-    return Release(spark, source_dir).records("semisparse")
+    return Release.shared(spark, source_dir).records("semisparse")
 
 
 def export_tfrecords_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training records with ECFC4_clean, ECFC6_clean and DFS8_clean, by fold."""
-    return Release(spark, source_dir).records("sparse")
+    return Release.shared(spark, source_dir).records("sparse")
 
 
 def export_tfrecords_tox_morgan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training records with morgan_fp and tox_fp, by fold."""
-    return Release(spark, source_dir).records("tox_morgan")
+    return Release.shared(spark, source_dir).records("tox_morgan")
 
 
 def shard_sdf(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every structure record written to one of 100 SDF shards; (record_no, shard)."""
-    return Release(spark, source_dir).shards(100)
+    return Release.shared(spark, source_dir).shards(100)
 
 
 def _code_version() -> str:
@@ -321,8 +355,10 @@ def run_release(spark: SparkSession, source_dir: str, run_id: str | None = None,
 
 
 def store_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the workflow in a fresh run and publish its outputs; ``name, n_rows`` per item."""
+    """Publish the session's run over ``source_dir`` to a new results location; ``name, n_rows`` per item."""
     from chemfold.session import runs_root
-    release = Release(spark, source_dir)
-    results_dir = os.path.join(runs_root(spark), "results", os.path.basename(release.run_dir))
+    import uuid
+    release = Release.shared(spark, source_dir)
+    results_dir = os.path.join(runs_root(spark), "results",
+                               f"{os.path.basename(release.run_dir)}-{uuid.uuid4().hex[:8]}")
     return release.publish(results_dir).where(~F.col("name").isin("assay_index"))

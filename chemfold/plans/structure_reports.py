@@ -12,7 +12,7 @@ from chemfold.tables import read_table
 
 def sdf_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Structure records per parse outcome (NULL error for records that parsed)."""
-    return Release(spark, source_dir).compounds().groupBy("error").agg(
+    return Release.shared(spark, source_dir).compounds().groupBy("error").agg(
         F.count(F.lit(1)).alias("n_records"))
 
 
@@ -22,7 +22,7 @@ def element_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     Elements are counted inside each compound's row first, so the shuffle
     carries one small row per (compound, element) and is combined map-side.
     """
-    valid = Release(spark, source_dir).valid_compounds()
+    valid = Release.shared(spark, source_dir).valid_compounds()
     per_mol = valid.select(F.explode(run_length_counts(
         F.transform("atoms", lambda a: a["element"]))).alias("element", "n"))
     return per_mol.groupBy("element").agg(
@@ -31,7 +31,7 @@ def element_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def heavy_atom_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid compounds per heavy-atom count."""
-    valid = Release(spark, source_dir).valid_compounds()
+    valid = Release.shared(spark, source_dir).valid_compounds()
     n_heavy = F.size(F.filter("atoms", lambda a: a["element"] != "H")).cast("int")
     return valid.groupBy(n_heavy.alias("n_heavy")).agg(F.count(F.lit(1)).alias("n_compounds"))
 
@@ -40,7 +40,7 @@ def structure_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Molecules without a structure, structures without a molecule, and both."""
     dictionary = read_table(spark, source_dir, "molecules").select(
         F.col("chembl_id").alias("mol_id")).distinct().withColumn("_d", F.lit(True))
-    structures = Release(spark, source_dir).valid_compounds().select("mol_id") \
+    structures = Release.shared(spark, source_dir).valid_compounds().select("mol_id") \
         .distinct().withColumn("_s", F.lit(True))
     status = (F.when(F.col("_d") & F.col("_s"), F.lit("both"))
               .when(F.col("_d"), F.lit("no_structure")).otherwise(F.lit("no_molecule")))

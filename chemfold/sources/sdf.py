@@ -9,7 +9,7 @@ with a CRLF terminator and turned into LF text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TERMINATOR = "$$$$"
@@ -44,6 +44,11 @@ def read_sdf(spark: SparkSession, path: str, line_ending: str = "auto",
     return records
 
 
+def shard_of(key: Column, num_shards: int) -> Column:
+    """The shard a record goes to: a hash of its key, so repeated texts spread evenly."""
+    return F.pmod(F.xxhash64(key), F.lit(num_shards)).cast("int")
+
+
 def shard_records(records: DataFrame, path: str, num_shards: int = 100,
                   key: str = "record_no") -> DataFrame:
     """Write records as ``num_shards`` SDF shards under ``path/shard=<k>/``; return (key, shard).
@@ -53,7 +58,7 @@ def shard_records(records: DataFrame, path: str, num_shards: int = 100,
     a shard is the folder of its files.  Every record is written byte for
     byte and followed by a ``$$$$`` line.
     """
-    sharded = records.withColumn("shard", F.pmod(F.xxhash64(F.col(key)), F.lit(num_shards)).cast("int"))
+    sharded = records.withColumn("shard", shard_of(F.col(key), num_shards))
     (sharded.select("shard", F.concat(F.col("record"), F.lit("\n" + TERMINATOR)).alias("value"))
      .sortWithinPartitions("shard")
      .write.mode("errorifexists").partitionBy("shard").option("lineSep", "\n").text(path))
