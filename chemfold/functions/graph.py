@@ -120,8 +120,9 @@ def prepare_graph(atoms: Column, bonds: Column) -> Column:
     """The prepared graph of one compound as a struct.
 
     Fields: ``el``, ``charge`` (per atom), ``heavy`` (heavy atom indices),
-    ``nbr`` (per atom: heavy neighbours ``struct<v, o>`` with aromatic bonds as
-    order 4), ``hcount`` (explicit plus implicit hydrogens), ``in_ring``,
+    ``nbr`` (per atom: heavy neighbours ``struct<v, o, s>`` with aromatic bonds
+    as order 4 and ``s`` the bond's path-key symbol), ``hcount`` (explicit
+    plus implicit hydrogens), ``in_ring``,
     ``aromatic`` (atom has an aromatic bond), ``rings`` (atom cycles),
     ``ring_aromatic`` (every ring bond aromatic), ``n_bonds`` and
     ``n_aromatic`` (heavy-atom bonds, and those aromatic).
@@ -200,8 +201,9 @@ def _finish(el, charge, heavy, hb, nb0, rings, hcount) -> Column:
         arom_bond = F.transform(hb, lambda b: (b["o"] == 4) | F.array_contains(arom_ids, b["id"]))
 
         def with_arom(ab: Column) -> Column:
-            nbr = F.transform(nb0, lambda es: F.transform(es, lambda e: F.struct(
-                e["v"].alias("v"), F.when(ab[e["id"]], F.lit(4)).otherwise(e["o"]).alias("o"))))
+            nbr = F.transform(nb0, lambda es: F.transform(es, lambda e: let(
+                F.when(ab[e["id"]], F.lit(4)).otherwise(e["o"]), lambda o: F.struct(
+                    e["v"].alias("v"), o.alias("o"), bond_symbol(o).alias("s")))))
             return let_many({"nb": nbr, "ring_atoms": F.array_distinct(F.flatten(rings))},
                             lambda nb, ring_atoms: F.struct(
                 el.alias("el"), charge.alias("charge"), heavy.alias("heavy"), nb.alias("nbr"),
@@ -230,12 +232,12 @@ def path_keys(g: Column, max_bonds: int = 8, min_bonds: int = 0) -> Column:
     el, nbr = g["el"], g["nbr"]
 
     def extend(paths: Column) -> Column:
-        return F.flatten(F.transform(paths, lambda p: let(F.element_at(p["atoms"], -1), lambda u: F.transform(
-            F.filter(nbr[u], lambda e: ~F.array_contains(p["atoms"], e["v"])),
-            lambda e: let(bond_symbol(e["o"]), lambda s: F.struct(
+        return F.flatten(F.transform(paths, lambda p: F.transform(
+            F.filter(nbr[F.element_at(p["atoms"], -1)], lambda e: ~F.array_contains(p["atoms"], e["v"])),
+            lambda e: F.struct(
                 F.concat(p["atoms"], F.array(e["v"])).alias("atoms"),
-                F.concat(p["fwd"], s, el[e["v"]]).alias("fwd"),
-                F.concat(el[e["v"]], s, p["rev"]).alias("rev")))))))
+                F.concat(p["fwd"], e["s"], el[e["v"]]).alias("fwd"),
+                F.concat(el[e["v"]], e["s"], p["rev"]).alias("rev")))))
 
     def keys_of(paths: Column) -> Column:
         return F.transform(F.filter(paths, lambda p: p["atoms"][0] < F.element_at(p["atoms"], -1)),
@@ -329,7 +331,10 @@ def distance_matrix(g: Column) -> Column:
     """Shortest-path bond distances from every heavy atom (rows follow ``heavy``).
 
     Row p holds, for every atom index, the distance from atom ``heavy[p]``, or
-    -1 when unreachable (another fragment, or a hydrogen).
+    -1 when unreachable (another fragment, or a hydrogen).  Each row is a
+    breadth-first search that marks, at level ``k``, every unreached atom with
+    a neighbour at level ``k - 1`` and stops at the first level that reaches
+    nothing.
     """
     nv = F.transform(g["nbr"], lambda es: F.transform(es, lambda e: e["v"]))
     n = F.size(g["el"])

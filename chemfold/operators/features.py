@@ -155,7 +155,9 @@ def _with_intermediates(df: DataFrame, names: list[str]) -> DataFrame:
         parts = []
         if wanted & {"CATS2D", "SHED"}:
             parts.append(G.distance_matrix(g).alias("dm"))
-        if wanted & {"DFS8", "PubChem", "maccs_fp", "tox_fp"}:
+        if "DFS8" in df.columns and wanted & {"DFS8", "PubChem", "maccs_fp", "tox_fp", "rdkit_fp"}:
+            parts.append(F.col("DFS8").alias("paths"))
+        elif wanted & {"DFS8", "PubChem", "maccs_fp", "tox_fp"}:
             parts.append(G.path_counts(g, 8).alias("paths"))
         elif "rdkit_fp" in wanted:
             parts.append(G.path_counts(g, 7).alias("paths"))
@@ -197,12 +199,21 @@ def _feature_expr(name: str, catalogs) -> Column:
     return on(lambda _motifs: G.lookup_bits(_motifs, keys, rules), "_motifs")
 
 
-def compute_features(df: DataFrame, feature_set: str, catalog: DataFrame | None = None) -> DataFrame:
+def with_paths(df: DataFrame) -> DataFrame:
+    """Add the prepared graph and the DFS8 path counts, which several feature sets share."""
+    out = with_graph(df)
+    return out.withColumn("DFS8", _on_graph(lambda g: G.path_counts(g, 8)))
+
+
+def compute_features(df: DataFrame, feature_set: str, catalog: DataFrame | None = None,
+                     keep_graph: bool = False) -> DataFrame:
     """Append every feature of ``feature_set`` (semisparse, sparse, tox or morgan).
 
     Calls can be chained.  The whole set is one projection over the prepared
-    graph; a catalog too large for a constant lookup map falls back to the
-    join form of :func:`structural_keys`.
+    graph; a ``graph`` column or ``DFS8`` path counts already present (see
+    :func:`with_paths`) are reused rather than recomputed.  A catalog too
+    large for a constant lookup map falls back to the join form of
+    :func:`structural_keys`.
     """
     names = FEATURE_SETS[feature_set]
     catalogs = {}
@@ -217,11 +228,16 @@ def compute_features(df: DataFrame, feature_set: str, catalog: DataFrame | None
             else:
                 catalogs[name] = compiled
     inline = [n for n in names if n not in joined]
-    out = _with_intermediates(with_graph(df.drop(*names)), inline)
-    out = out.select(*out.columns, *[_feature_expr(n, catalogs).alias(n) for n in inline])
+    shared_paths = "DFS8" in df.columns
+    out = _with_intermediates(with_graph(df.drop(*[n for n in names if n != "DFS8"])), inline)
+    out = out.select(*out.columns, *[_feature_expr(n, catalogs).alias(n) for n in inline
+                                     if n not in out.columns])
     for name in joined:
         out = _structural_keys_join(out, catalog.where(F.col("key_set") == KEY_SETS[name]), name, "mol_id")
-    return out.drop(GRAPH, "_aux", "_motifs")
+    out = out.drop("_aux", "_motifs")
+    if shared_paths and "DFS8" not in names:
+        out = out.drop("DFS8")
+    return out if keep_graph else out.drop(GRAPH)
 
 
 def graph_summary(df: DataFrame) -> DataFrame:

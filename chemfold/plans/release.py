@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chemfold.operators import assays as assay_ops
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
 from chemfold.operators.export import PRESETS, record_rows
-from chemfold.operators.features import FEATURE_SETS, compute_features
+from chemfold.operators.features import FEATURE_SETS, compute_features, with_paths
 from chemfold.operators.merge import index_assays, merge_assays
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
 from chemfold.sources.sdf import shard_records
@@ -167,25 +167,32 @@ class Release:
 
 
     # -- features ------------------------------------------------------------
+    def graphs(self) -> DataFrame:
+        """Stage ``graphs``: merged compounds with their prepared graph and DFS8 path counts.
+
+        Graph preparation and path enumeration are the costliest per-compound
+        steps and every feature branch needs them, so they run once per run.
+        """
+        return self.stage("graphs", lambda: with_paths(self.merged()).drop("atoms", "bonds"))
+
     def features_semisparse(self) -> DataFrame:
         """Stage ``features_semisparse``: CATS2D, SHED, PubChem, maccs_fp and rdkit_fp."""
         return self.stage("features_semisparse", lambda: compute_features(
-            self.merged(), "semisparse", self.table("key_catalog")).drop("atoms", "bonds"))
+            self.graphs(), "semisparse", self.table("key_catalog")))
 
     def features_sparse(self) -> DataFrame:
         """Stage ``features_sparse``: ECFC4, ECFC6 and DFS8 count maps."""
-        return self.stage("features_sparse", lambda: compute_features(
-            self.merged(), "sparse").drop("atoms", "bonds"))
+        return self.stage("features_sparse", lambda: compute_features(self.graphs(), "sparse"))
 
     def features_tox_partial(self) -> DataFrame:
         """Stage ``features_tox_morgan_partial``: merged compounds with tox_fp, read by the Morgan step."""
         return self.stage("features_tox_morgan_partial", lambda: compute_features(
-            self.merged(), "tox", self.table("key_catalog")))
+            self.graphs(), "tox", self.table("key_catalog"), keep_graph=True))
 
     def features_tox_morgan(self) -> DataFrame:
         """Stage ``features_tox_morgan``: the tox table with morgan_fp appended."""
         return self.stage("features_tox_morgan", lambda: compute_features(
-            self.features_tox_partial(), "morgan").drop("atoms", "bonds"))
+            self.features_tox_partial(), "morgan"))
 
     # -- cleaning --------------------------------------------------------------
     def vocabulary(self, branch: str) -> DataFrame:
