@@ -65,7 +65,7 @@ def usable_assays(pairs: DataFrame, min_compounds: int = 100, assay: str = "assa
 def filter_assays(pairs: DataFrame, min_compounds: int = 100, assay: str = "assay_id") -> DataFrame:
     """Keep the pairs of usable assays (a semi join against the per-assay aggregate)."""
     keep = usable_assays(pairs, min_compounds, assay).select(assay)
-    return pairs.join(keep, on=assay, how="left_semi")
+    return pairs.join(keep, on=assay, how="left_semi").select(*pairs.columns)
 
 
 def process_assays(flat: DataFrame, min_compounds: int = 100, active: float = 5.5,

@@ -99,8 +99,15 @@ def _compiled_catalog(catalog: DataFrame, key_set: str):
     return keys, [rules[k] for k in keys]
 
 
-def _motifs(g: Column) -> Column:
-    return G.motif_counts(g, g["el"], G.path_counts(g, 8))
+def _motifs(g: Column, paths: Column | None = None) -> Column:
+    return G.motif_counts(g, g["el"], G.path_counts(g, 8) if paths is None else paths)
+
+
+def _on_motifs(df: DataFrame, fn) -> Column:
+    """``fn(motif counts)`` for each row, reusing stored DFS8 path counts when present."""
+    if "DFS8" in df.columns:
+        return let_many({"g": F.col(GRAPH), "paths": F.col("DFS8")}, lambda g, paths: fn(_motifs(g, paths)))
+    return _on_graph(lambda g: fn(_motifs(g)))
 
 
 def structural_keys(df: DataFrame, catalog: DataFrame, key_set: str, name: str,
@@ -117,12 +124,16 @@ def structural_keys(df: DataFrame, catalog: DataFrame, key_set: str, name: str,
     compiled = _compiled_catalog(catalog, key_set)
     if compiled is not None:
         keys, rules = compiled
-        return _apply(df, name, lambda g: G.lookup_bits(_motifs(g), keys, rules))
+        had = GRAPH in df.columns
+        out = with_graph(df)
+        out = out.withColumn(name, _on_motifs(out, lambda m: G.lookup_bits(m, keys, rules)))
+        return out if had else out.drop(GRAPH)
     return _structural_keys_join(df, catalog.where(F.col("key_set") == key_set), name, key)
 
 
 def _structural_keys_join(df: DataFrame, catalog: DataFrame, name: str, key: str) -> DataFrame:
-    motifs = with_graph(df).select(key, F.explode(_on_graph(_motifs)).alias("motif", "n"))
+    graphed = with_graph(df)
+    motifs = graphed.select(key, F.explode(_on_motifs(graphed, lambda m: m)).alias("motif", "n"))
     rules = catalog.select(F.concat("kind", F.lit(":"), "pattern").alias("motif"), "bit", "min_count")
     hits = (motifs.join(rules, on="motif").where(F.col("n") >= F.col("min_count"))
             .groupBy(key).agg(F.array_sort(F.collect_set("bit")).alias(name)))

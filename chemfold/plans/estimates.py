@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemfold.operators import assays as ops
-from chemfold.operators import features as FT
 from chemfold.plans.release import Release
 from chemfold.tables import read_table
 
@@ -43,8 +42,8 @@ def approx_pactivity_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _path_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    valid = Release.shared(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
-    return FT.dfs8(valid).select("mol_id", F.explode_outer(F.map_keys("DFS8")).alias("key"))
+    valid = Release.shared(spark, source_dir).valid_graphs()
+    return valid.select("mol_id", F.explode_outer(F.map_keys("DFS8")).alias("key"))
 
 
 def approx_distinct_path_keys(spark: SparkSession, source_dir: str) -> DataFrame:

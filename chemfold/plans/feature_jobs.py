@@ -17,7 +17,8 @@ from chemfold.plans.release import Release
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Release.shared(spark, source_dir).valid_compounds().select("mol_id", "atoms", "bonds")
+    """Valid compounds with their stored prepared graph and DFS8 path counts."""
+    return Release.shared(spark, source_dir).valid_graphs().select("mol_id", "atoms", "bonds", "graph", "DFS8")
 
 
 def _merged(release: Release) -> DataFrame:
@@ -67,14 +68,13 @@ def prepare_graphs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
     """DFS8 path counts of every valid compound, one row per (mol_id, key)."""
-    out = FT.dfs8(_valid(spark, source_dir))
-    return out.select("mol_id", F.explode("DFS8").alias("key", "n")).select(
+    return _valid(spark, source_dir).select("mol_id", F.explode("DFS8").alias("key", "n")).select(
         "mol_id", "key", F.col("n").cast("bigint"))
 
 
 def _keys(spark: SparkSession, source_dir: str, key_set: str, name: str) -> DataFrame:
     release = Release.shared(spark, source_dir)
-    compounds = release.valid_compounds().select("mol_id", "atoms", "bonds")
+    compounds = _valid(spark, source_dir)
     return FT.structural_keys(compounds, release.table("key_catalog"), key_set, name).select("mol_id", name)
 
 
@@ -117,7 +117,7 @@ def duplicate_structures(spark: SparkSession, source_dir: str) -> DataFrame:
 def fold_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds whose identical structure also sits in another fold."""
     release = Release.shared(spark, source_dir)
-    folded = assign_folds(release.merged().select("mol_id", "atoms", "bonds"), release.table("cluster_map"))
+    folded = assign_folds(release.graphs().select("mol_id", "graph"), release.table("cluster_map"))
     hashed = _structure_groups(folded)
     folds = (hashed.select("structure", "fold").distinct()
              .groupBy("structure").agg(F.collect_set("fold").alias("folds"))
@@ -190,14 +190,14 @@ def compute_morgan_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_vocabulary_dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
     """DFS8 keys found in at least two merged compounds, with dense ids by frequency."""
     from chemfold.operators.vocabulary import build_vocabulary
-    table = FT.dfs8(_merged(Release.shared(spark, source_dir))).drop("atoms", "bonds")
+    table = Release.shared(spark, source_dir).graphs().select("dataset", "mol_id", "DFS8")
     return build_vocabulary(table, ["DFS8"])
 
 
 def clean_features_dfs8(spark: SparkSession, source_dir: str) -> DataFrame:
     """DFS8 counts of every merged compound as a sparse vector over the DFS8 vocabulary."""
     from chemfold.operators.vocabulary import clean_features
-    table = FT.dfs8(_merged(Release.shared(spark, source_dir))).drop("atoms", "bonds")
+    table = Release.shared(spark, source_dir).graphs().select("dataset", "mol_id", "DFS8")
     return clean_features(table, ["DFS8"]).select("mol_id", "DFS8_clean")
 
 

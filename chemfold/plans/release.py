@@ -158,6 +158,16 @@ class Release:
     def valid_compounds(self) -> DataFrame:
         return valid_compounds(self.compounds())
 
+    def valid_graphs(self) -> DataFrame:
+        """Stage ``valid_graphs``: every valid compound with its prepared graph and DFS8 counts.
+
+        Read by the structure reports and structural-key jobs, which cover all
+        valid compounds rather than only the labelled ones.
+        """
+        return self.stage("valid_graphs", lambda: with_paths(
+            self.valid_compounds().select("mol_id", "record_no", "atoms", "bonds")),
+            num_partitions=self.num_partitions)
+
     def merged(self) -> DataFrame:
         """Stage ``merged_data``: valid compounds with their label vectors."""
         return self.stage("merged_data", lambda: merge_assays(
@@ -173,7 +183,8 @@ class Release:
         Graph preparation and path enumeration are the costliest per-compound
         steps and every feature branch needs them, so they run once per run.
         """
-        return self.stage("graphs", lambda: with_paths(self.merged()).drop("atoms", "bonds"))
+        return self.stage("graphs", lambda: with_paths(self.merged()).drop("atoms", "bonds"),
+                          num_partitions=self.num_partitions)
 
     def features_semisparse(self) -> DataFrame:
         """Stage ``features_semisparse``: CATS2D, SHED, PubChem, maccs_fp and rdkit_fp."""
