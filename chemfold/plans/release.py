@@ -239,6 +239,18 @@ class Release:
         self._done.add(name)
         return rows
 
+    def label_records(self) -> DataFrame:
+        """Write ``records_labels/fold=<k>/*.tfrecord`` (ids, fold, labels) once per run; read them back."""
+        from chemfold.sources.tfrecord import read_tfrecords, write_tfrecords
+        name = "records_labels"
+        rows = record_rows(self.merged(), [], self.table("cluster_map"))
+        path = os.path.join(self.run_dir, name)
+        have = name in self._done or (self.resume and stage_complete(self.spark, self.run_dir, name))
+        if not have:
+            write_tfrecords(rows, path, partition_by="fold")
+        self._done.add(name)
+        return read_tfrecords(self.spark, path, rows.schema)
+
     # -- publishing ------------------------------------------------------------
     def publish(self, results_dir: str) -> DataFrame:
         """Copy the run's stage tables and record sets to ``results_dir``; list what was published.
@@ -331,6 +343,16 @@ def export_tfrecords_tox_morgan(spark: SparkSession, source_dir: str) -> DataFra
     return Release.shared(spark, source_dir).records("tox_morgan")
 
 
+def write_tfrecords_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label records (dataset, mol_id, fold, label_indices, label_values) as read back from TFRecord files.
+
+    The merged training labels are written by every executor as checksummed
+    Example records split by fold, then read back file by file, so the result
+    is the written data itself rather than the rows that were handed to the sink.
+    """
+    return Release.shared(spark, source_dir).label_records()
+
+
 def shard_sdf(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every structure record written to one of 100 SDF shards; (record_no, shard)."""
     return Release.shared(spark, source_dir).shards(100)

@@ -19,6 +19,17 @@ rejected, so project sparse vectors to flat columns first.
 
 Framing: little-endian ``uint64`` length, masked CRC-32C of the length bytes,
 payload, masked CRC-32C of the payload.
+
+Reading back::
+
+    spark.read.format("tfrecord").schema(schema).load(path)
+
+reads every ``.tfrecord`` file under ``path`` as one input partition,
+checking both checksums of every record while streaming through the file.
+Columns missing from a record come back NULL; a column absent from the
+records but present in the file's ``name=value`` folder (``partitionBy``)
+is taken from the folder.  ``float_list`` values are 32-bit, so doubles come
+back rounded to single precision.
 """
 
 from __future__ import annotations
@@ -29,7 +40,8 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
+                                    WriterCommitMessage)
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, ByteType, DataType, DoubleType,
                                FloatType, IntegerType, LongType, ShortType, StringType, StructType)
 
@@ -274,13 +286,111 @@ class TFRecordWriter(DataSourceArrowWriter):
                     pass
 
 
+class TFRecordFile(InputPartition):
+    def __init__(self, path: str, folder_values: dict[str, str]):
+        super().__init__(path)
+        self.path = path
+        self.folder_values = folder_values
+
+
+def _iter_framed(stream, verify: bool = True):
+    """Payloads of the framed records in an open input stream, read record by record."""
+    while True:
+        head = stream.read(12)
+        if not head:
+            return
+        if len(head) < 12:
+            raise ValueError("truncated record header")
+        (length,) = struct.unpack_from("<Q", head, 0)
+        (lcrc,) = struct.unpack_from("<I", head, 8)
+        body = stream.read(length + 4)
+        if len(body) < length + 4:
+            raise ValueError("truncated record")
+        payload = body[:length]
+        if verify:
+            if int(_mask(crc32c_many([head[:8]]))[0]) != lcrc:
+                raise ValueError("corrupt length checksum")
+            (dcrc,) = struct.unpack_from("<I", body, length)
+            if int(_mask(crc32c_many([payload]))[0]) != dcrc:
+                raise ValueError("corrupt payload checksum")
+        yield payload
+
+
+def _scalar(dtype: DataType, value):
+    if isinstance(dtype, StringType):
+        return value.decode("utf-8")
+    if isinstance(dtype, BooleanType):
+        return bool(value)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return float(value)
+    return value
+
+
+def _from_folder(dtype: DataType, text: str):
+    if isinstance(dtype, (LongType, IntegerType, ShortType, ByteType)):
+        return int(text)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return float(text)
+    if isinstance(dtype, BooleanType):
+        return text.lower() == "true"
+    return text
+
+
+class TFRecordReader(DataSourceReader):
+    def __init__(self, path: str, schema: StructType):
+        self.path = path
+        self.schema = schema
+
+    def partitions(self):
+        """One partition per ``.tfrecord`` file; only the file listing runs on the Spark driver."""
+        from pyarrow.fs import FileSelector, FileType
+        fs, root = _fs_and_path(self.path)
+        infos = fs.get_file_info(FileSelector(root, recursive=True))
+        files = sorted(i.path for i in infos if i.type == FileType.File and i.path.endswith(".tfrecord")
+                       and "/_temporary/" not in i.path)
+        parts = []
+        for f in files:
+            rel = f[len(root):].strip("/").split("/")[:-1]
+            folder = dict(seg.split("=", 1) for seg in rel if "=" in seg)
+            parts.append(TFRecordFile(f, folder))
+        return parts
+
+    def read(self, partition: TFRecordFile):
+        fs, _ = _fs_and_path(self.path)
+        fields = self.schema.fields
+        with fs.open_input_stream(partition.path) as stream:
+            for payload in _iter_framed(stream):
+                record = decode_example(payload)
+                row = []
+                for f in fields:
+                    values = record.get(f.name)
+                    if values is None:
+                        text = partition.folder_values.get(f.name)
+                        row.append(None if text is None else _from_folder(f.dataType, text))
+                    elif isinstance(f.dataType, ArrayType):
+                        row.append([_scalar(f.dataType.elementType, v) for v in values])
+                    else:
+                        row.append(_scalar(f.dataType, values[0]) if values else None)
+                yield tuple(row)
+
+
 class TFRecordDataSource(DataSource):
-    """``format("tfrecord")``: write-only Example records; option ``partitionBy`` names one column."""
+    """``format("tfrecord")``: Example records; option ``partitionBy`` names one column on write."""
 
     @classmethod
     def name(cls):
         return FORMAT
 
+    def schema(self):
+        raise ValueError("reading tfrecord files needs an explicit schema: spark.read.schema(...)")
+
+    def reader(self, schema: StructType):
+        path = self.options.get("path")
+        if not path:
+            raise ValueError("tfrecord source needs a path")
+        column_kinds(schema)
+        return TFRecordReader(path, schema)
+
     def writer(self, schema: StructType, overwrite: bool):
         path = self.options.get("path")
         if not path:
@@ -308,6 +418,14 @@ def write_tfrecords(df, path: str, partition_by: str | None = None) -> None:
     writer.save(path)
 
 
+def read_tfrecords(spark, path: str, schema: StructType | str):
+    """Read the Example records under ``path`` back as rows of ``schema``."""
+    from chemfold.sources.shipping import ship_package
+    ship_package(spark)
+    register(spark)
+    return spark.read.format(FORMAT).schema(schema).load(path)
+
+
 # -- reading back -----------------------------------------------------------------
 
 def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:

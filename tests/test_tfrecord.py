@@ -6,7 +6,8 @@ import os
 import pytest
 
 from chemfold.sources.tfrecord import (column_kinds, crc32c, decode_example, encode_example,
-                                       frame_records, read_records, tfrecord_stats, write_tfrecords)
+                                       frame_records, read_records, read_tfrecords, tfrecord_stats,
+                                       write_tfrecords)
 from pyspark.sql import types as T
 
 
@@ -56,3 +57,41 @@ def test_sink_round_trip_by_fold(spark, scratch):
     assert sum(s.n_records for s in stats) == 10 and all(s.checksums_ok for s in stats)
     with pytest.raises(Exception):
         write_tfrecords(df, path, partition_by="fold")
+
+
+def test_reader_returns_exactly_what_was_written(spark, scratch):
+    # Odd rows: NULL scalars and arrays, empty arrays, negative and 64-bit ints,
+    # non-ASCII text, NULL elements inside a list (dropped, as Example lists hold no NULLs).
+    schema = ("name string, n bigint, flag boolean, x double, ids array<int>, "
+              "words array<string>, fold int")
+    rows = [
+        ("Ærø-1", -5, True, 0.5, [1, -2, 300], ["a", "β"], 0),
+        (None, None, None, None, None, None, 1),
+        ("", 2 ** 62, False, -1.25, [], [], 1),
+        ("tab\tname", 0, None, 3.0, [7], [""], -1),
+        ("dup", 1, True, 2.0, [1, None, 2], ["z", None], 0),
+        ("dup", 1, True, 2.0, [1, None, 2], ["z", None], 0),
+    ]
+    df = spark.createDataFrame(rows, schema).repartition(4)
+    path = os.path.join(scratch, "round-trip")
+    write_tfrecords(df, path, partition_by="fold")
+    back = read_tfrecords(spark, path, df.schema)
+    assert back.schema == df.schema
+    expected = [tuple([v for v in c if v is not None] if isinstance(c, list) else c for c in r) for r in rows]
+    got = [tuple(r) for r in back.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_reader_takes_folder_values_and_detects_corruption(spark, scratch):
+    df = spark.createDataFrame([(i, i % 2) for i in range(20)], "k int, fold int")
+    path = os.path.join(scratch, "by-folder")
+    write_tfrecords(df, path, partition_by="fold")
+    only_key = read_tfrecords(spark, path, "k int, fold int, missing string")
+    assert sorted((r.k, r.fold, r.missing) for r in only_key.collect()) == [(i, i % 2, None) for i in range(20)]
+    victim = sorted(glob.glob(os.path.join(path, "fold=1", "*.tfrecord")))[0]
+    data = bytearray(open(victim, "rb").read())
+    data[20] ^= 0xFF
+    with open(victim, "wb") as fh:
+        fh.write(bytes(data))
+    with pytest.raises(Exception):
+        read_tfrecords(spark, path, "k int, fold int").collect()
