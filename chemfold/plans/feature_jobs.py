@@ -93,21 +93,14 @@ def tox_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _keys(spark, source_dir, "tox", "tox_fp")
 
 
-def _structure_groups(compounds: DataFrame) -> DataFrame:
-    """``mol_id, structure``: the canonical structure hash of each compound."""
-    return FT.with_graph(compounds).select(
-        "mol_id", *[c for c in ("fold",) if c in compounds.columns],
-        let(F.col(FT.GRAPH), lambda g: G.structure_hash(g)).alias("structure"))
-
-
 def duplicate_structures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compounds under different ids that share one structure, grouped by structure.
 
-    Groups are found by aggregating on the structure hash and joined back, so
-    a structure shared by a large share of compounds is combined map-side
-    rather than sorted in one window partition.
+    Groups are found by aggregating on the stored structure hash and joined
+    back, so a structure shared by a large share of compounds is combined
+    map-side rather than sorted in one window partition.
     """
-    hashed = _structure_groups(_valid(spark, source_dir))
+    hashed = Release.shared(spark, source_dir).structures()
     groups = (hashed.groupBy("structure")
               .agg(F.min("mol_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") > 1))
@@ -117,8 +110,9 @@ def duplicate_structures(spark: SparkSession, source_dir: str) -> DataFrame:
 def fold_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged compounds whose identical structure also sits in another fold."""
     release = Release.shared(spark, source_dir)
-    folded = assign_folds(release.graphs().select("mol_id", "graph"), release.table("cluster_map"))
-    hashed = _structure_groups(folded)
+    merged = release.merged().select("record_no")
+    hashed = assign_folds(release.structures().join(merged, on="record_no", how="left_semi"),
+                          release.table("cluster_map"))
     folds = (hashed.select("structure", "fold").distinct()
              .groupBy("structure").agg(F.collect_set("fold").alias("folds"))
              .where(F.size("folds") > 1))

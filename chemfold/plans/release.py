@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chemfold.operators import assays as assay_ops
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
 from chemfold.operators.export import PRESETS, record_rows
-from chemfold.operators.features import FEATURE_SETS, compute_features, with_paths
+from chemfold.operators.features import compute_features, with_paths
 from chemfold.operators.merge import index_assays, merge_assays
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
 from chemfold.sources.sdf import shard_records
@@ -61,6 +61,30 @@ def export_assays(activities: DataFrame, assays: DataFrame, molecules: DataFrame
 _SHARED: dict[tuple, "Release"] = {}
 
 
+def _code_version() -> str:
+    import hashlib
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for base, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(base, f), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:10]
+
+
+def _run_id(source_dir: str, fingerprint: tuple) -> str:
+    """Run id from the source location, its files and the code version.
+
+    The same sources under the same code always map to the same run, so a
+    stopped run (or another session over the same release) resumes from its
+    completed stages; any change to a source file or to the code starts anew.
+    """
+    import hashlib
+    text = f"{os.path.abspath(source_dir)}|{fingerprint!r}|{_code_version()}"
+    return "release-" + hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
 def _source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
     """Names, sizes and modification times of the source tables' files."""
     jvm = spark.sparkContext._jvm
@@ -85,9 +109,12 @@ class Release:
         workflow's branches read one stored merged table.  A change to any
         source file (size or modification time) starts a new run.
         """
-        key = (id(spark.sparkContext), os.path.abspath(source_dir), _source_fingerprint(spark, source_dir))
+        fingerprint = _source_fingerprint(spark, source_dir)
+        key = (id(spark.sparkContext), os.path.abspath(source_dir), fingerprint)
         if key not in _SHARED:
-            _SHARED[key] = cls(spark, source_dir)
+            from chemfold.session import runs_root
+            run_dir = os.path.join(runs_root(spark), _run_id(source_dir, fingerprint))
+            _SHARED[key] = cls(spark, source_dir, run_dir=run_dir, resume=True)
         return _SHARED[key]
 
     def __init__(self, spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -168,6 +195,18 @@ class Release:
             self.valid_compounds().select("mol_id", "record_no", "atoms", "bonds")),
             num_partitions=self.num_partitions)
 
+    def structures(self) -> DataFrame:
+        """Stage ``structures``: ``mol_id, record_no, structure`` (canonical structure hash) per valid compound.
+
+        Hashing refines atom colours over the whole graph, so it is stored once
+        and read by the duplicate-structure and fold-leakage reports.
+        """
+        from chemfold.functions.exprs import let
+        from chemfold.functions.graph import structure_hash
+        return self.stage("structures", lambda: self.valid_graphs().select(
+            "mol_id", "record_no", let(F.col("graph"), lambda g: structure_hash(g)).alias("structure")),
+            num_partitions=self.num_partitions)
+
     def merged(self) -> DataFrame:
         """Stage ``merged_data``: valid compounds with their label vectors."""
         return self.stage("merged_data", lambda: merge_assays(
@@ -358,35 +397,25 @@ def shard_sdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return Release.shared(spark, source_dir).shards(100)
 
 
-def _code_version() -> str:
-    import hashlib
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for base, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(base, f), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:10]
-
-
 def run_release(spark: SparkSession, source_dir: str, run_id: str | None = None,
                 num_partitions: int = 200) -> DataFrame:
     """Run the whole workflow and publish it; a rerun of the same run resumes where it stopped.
 
-    The run id defaults to a digest of the source location and the code
-    version, so rerunning after a stop reuses every completed stage, and a
-    run that is already published is listed rather than recomputed.
+    Without ``run_id`` this is the session's shared run over ``source_dir``,
+    whose id is derived from the sources and the code version: stages that
+    other jobs already built are published as they are, a rerun after a stop
+    reuses every completed stage, and a run already published is listed
+    rather than recomputed.
     """
     from chemfold.session import runs_root
-    import hashlib
-    if run_id is None:
-        run_id = "release-" + hashlib.sha1(f"{os.path.abspath(source_dir)}|{_code_version()}".encode()) \
-            .hexdigest()[:12]
     root = runs_root(spark)
-    release = Release(spark, source_dir, run_dir=os.path.join(root, run_id),
-                      num_partitions=num_partitions, resume=True)
-    results_dir = os.path.join(root, "results", run_id)
+    if run_id is None and num_partitions == 200:
+        release = Release.shared(spark, source_dir)
+    else:
+        run_id = run_id or _run_id(source_dir, _source_fingerprint(spark, source_dir)) + f"-p{num_partitions}"
+        release = Release(spark, source_dir, run_dir=os.path.join(root, run_id),
+                          num_partitions=num_partitions, resume=True)
+    results_dir = os.path.join(root, "results", os.path.basename(release.run_dir))
     listing = os.path.join(release.run_dir, "published.parquet")
     if stage_complete(spark, release.run_dir, "published.parquet"):
         return spark.read.parquet(listing)
