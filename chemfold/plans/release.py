@@ -28,7 +28,7 @@ from chemfold.operators.features import compute_features, with_paths
 from chemfold.operators.merge import index_assays, merge_assays
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
 from chemfold.sources.sdf import shard_records
-from chemfold.sources.stages import read_stage, stage_complete, write_stage
+from chemfold.sources.stages import path_exists, read_stage, stage_complete, write_stage
 from chemfold.session import new_run_dir
 from chemfold.tables import read_table
 
@@ -272,19 +272,23 @@ class Release:
         from chemfold.sources.tfrecord import write_tfrecords
         name = f"records_{preset}"
         rows = record_rows(self.export_table(preset), PRESETS[preset], self.table("cluster_map"))
-        have = name in self._done or (self.resume and stage_complete(self.spark, self.run_dir, name))
+        have = name in self._done or (self.resume and self._record_set_complete(name))
         if not have:
             write_tfrecords(rows, os.path.join(self.run_dir, name), partition_by="fold")
         self._done.add(name)
         return rows
 
+    def _record_set_complete(self, name: str) -> bool:
+        """True when the TFRecord set ``name`` was committed (its ``_SUCCESS`` marker exists)."""
+        return path_exists(self.spark, os.path.join(self.run_dir, name, "_SUCCESS"))
+
     def label_records(self) -> DataFrame:
         """Write ``records_labels/fold=<k>/*.tfrecord`` (ids, fold, labels) once per run; read them back."""
         from chemfold.sources.tfrecord import read_tfrecords, write_tfrecords
         name = "records_labels"
         rows = record_rows(self.merged(), [], self.table("cluster_map"))
         path = os.path.join(self.run_dir, name)
-        have = name in self._done or (self.resume and stage_complete(self.spark, self.run_dir, name))
+        have = name in self._done or (self.resume and self._record_set_complete(name))
         if not have:
             write_tfrecords(rows, path, partition_by="fold")
         self._done.add(name)

@@ -262,14 +262,21 @@ class TFRecordWriter(DataSourceArrowWriter):
         return TFRecordCommit(files=files, records=n)
 
     def commit(self, messages):
+        from pyarrow.fs import FileSelector, FileType
         fs, root = _fs_and_path(self.path)
+        scratch = root + "/_temporary"
+        attempts = set()
         for m in messages:
             for tmp, final in m.files:
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 fs.move(tmp, final)
-        from pyarrow.fs import FileType
-        if fs.get_file_info(root + "/_temporary").type == FileType.Directory:
-            fs.delete_dir(root + "/_temporary")
+                attempts.add(tmp[len(scratch) + 1:].split("/", 1)[0])
+        for attempt in attempts:
+            if fs.get_file_info(f"{scratch}/{attempt}").type == FileType.Directory:
+                fs.delete_dir(f"{scratch}/{attempt}")
+        if (fs.get_file_info(scratch).type == FileType.Directory
+                and not fs.get_file_info(FileSelector(scratch))):
+            fs.delete_dir(scratch)
         fs.create_dir(root, recursive=True)
         with fs.open_output_stream(root + "/_SUCCESS"):
             pass
@@ -355,7 +362,9 @@ class TFRecordReader(DataSourceReader):
             parts.append(TFRecordFile(f, folder))
         return parts
 
-    def read(self, partition: TFRecordFile):
+    def read(self, partition: TFRecordFile | None):
+        if partition is None:  # no files: Spark still runs one empty partition
+            return
         fs, _ = _fs_and_path(self.path)
         fields = self.schema.fields
         with fs.open_input_stream(partition.path) as stream:
@@ -397,7 +406,8 @@ class TFRecordDataSource(DataSource):
             raise ValueError("tfrecord sink needs a path")
         from pyarrow.fs import FileSelector, FileType
         fs, root = _fs_and_path(path)
-        if fs.get_file_info(root).type == FileType.Directory and fs.get_file_info(FileSelector(root)):
+        if fs.get_file_info(root).type == FileType.Directory and any(
+                not i.path.rstrip("/").endswith("/_temporary") for i in fs.get_file_info(FileSelector(root))):
             raise FileExistsError(f"{path} is not empty; TFRecord output is never overwritten")
         return TFRecordWriter(path, schema, self.options.get("partitionBy"))
 

@@ -21,3 +21,11 @@ def test_label_records_round_trip(spark, sf001, scratch):
     folds = {r.fold for r in got.select("fold").distinct().collect()}
     assert folds <= {-1, 0, 1, 2}
     assert got.where(F.size("label_indices") != F.size("label_values")).count() == 0
+
+
+def test_resumed_run_reuses_committed_record_sets(spark, sf001, scratch):
+    run_dir = scratch + "/run"
+    first = Release(spark, sf001, run_dir=run_dir, num_partitions=8, min_compounds=20)
+    n = first.label_records().count()
+    resumed = Release(spark, sf001, run_dir=run_dir, num_partitions=8, min_compounds=20, resume=True)
+    assert resumed.label_records().count() == n

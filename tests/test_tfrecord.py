@@ -95,3 +95,10 @@ def test_reader_takes_folder_values_and_detects_corruption(spark, scratch):
         fh.write(bytes(data))
     with pytest.raises(Exception):
         read_tfrecords(spark, path, "k int, fold int").collect()
+
+
+def test_reader_of_an_empty_record_set(spark, scratch):
+    df = spark.createDataFrame([], "k int, fold int")
+    path = os.path.join(scratch, "empty")
+    write_tfrecords(df, path, partition_by="fold")
+    assert read_tfrecords(spark, path, df.schema).count() == 0
