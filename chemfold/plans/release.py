@@ -220,10 +220,17 @@ class Release:
         """Stage ``graphs``: merged compounds with their prepared graph and DFS8 path counts.
 
         Graph preparation and path enumeration are the costliest per-compound
-        steps and every feature branch needs them, so they run once per run.
+        steps and every feature branch needs them, so they run once per run:
+        merged compounds are valid compounds, so their graphs are taken from
+        the stored ``valid_graphs`` by a join on the record number rather than
+        computed a second time.
         """
-        return self.stage("graphs", lambda: with_paths(self.merged()).drop("atoms", "bonds"),
-                          num_partitions=self.num_partitions)
+        def build() -> DataFrame:
+            labelled = self.merged().select("dataset", "mol_id", "record_no", "labels")
+            stored = self.valid_graphs().select("record_no", "graph", "DFS8")
+            return labelled.join(stored, on="record_no").select(
+                "dataset", "mol_id", "record_no", "labels", "graph", "DFS8")
+        return self.stage("graphs", build, num_partitions=self.num_partitions)
 
     def features_semisparse(self) -> DataFrame:
         """Stage ``features_semisparse``: CATS2D, SHED, PubChem, maccs_fp and rdkit_fp."""
