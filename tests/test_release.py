@@ -29,3 +29,20 @@ def test_resumed_run_reuses_committed_record_sets(spark, sf001, scratch):
     n = first.label_records().count()
     resumed = Release(spark, sf001, run_dir=run_dir, num_partitions=8, min_compounds=20, resume=True)
     assert resumed.label_records().count() == n
+
+
+def test_joined_graphs_equal_prepared_graphs(spark, sf001, scratch):
+    from chemfold.operators.features import with_paths
+    release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
+    joined = release.graphs()
+    prepared = with_paths(release.merged()).drop("atoms", "bonds")
+    assert joined.columns == prepared.columns
+
+    def canon(df):
+        return df.select(F.to_json(F.struct(
+            "dataset", "mol_id", "record_no", "labels", "graph",
+            F.array_sort(F.map_entries("DFS8")).alias("paths"))).alias("j"))
+
+    assert joined.count() == prepared.count() > 0
+    assert canon(joined).exceptAll(canon(prepared)).count() == 0
+    assert canon(prepared).exceptAll(canon(joined)).count() == 0
