@@ -1,56 +1,33 @@
-"""Making the package importable on executors for the Python data sources.
+"""Making the package importable on executors for functions that run in Python.
 
-Most of the library is DataFrame expressions that run in the JVM.  The SQLite
-reader and TFRecord writer run Python on executors, which must import this
-package; the package is zipped once per session into the shared checkpoint
-folder and added with ``addPyFile``.
+Most of the library is DataFrame expressions that run in the JVM.  Python data sources and Arrow
+functions must import this package on the executors; it is zipped once per application in the
+driver's own temporary folder, from where Spark serves it to them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from chemfold.session import checkpoint_root
-
-_SHIPPED: set[int] = set()
-
-
-def _package_dir() -> str:
-    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add a zip of the package to the session's Python path, once per session."""
+    """Add a zip of the package to the executors' Python path, once per application."""
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg = _package_dir()
-    sources = []
-    for base, _, files in os.walk(pkg):
-        for f in sorted(files):
-            if f.endswith(".py") or f.endswith(".sql"):
-                sources.append(os.path.join(base, f))
-    digest = hashlib.sha1()
-    for f in sorted(sources):
-        digest.update(f.encode())
-        with open(f, "rb") as fh:
-            digest.update(fh.read())
-    target_dir = os.path.join(_local(checkpoint_root(spark)), "chemfold-package")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"chemfold-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        partial = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(partial, "w") as zf:
-            for f in sources:
-                zf.write(f, os.path.relpath(f, os.path.dirname(pkg)))
-        os.replace(partial, target)
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = os.path.join(tempfile.mkdtemp(prefix="chemfold-"), "chemfold.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for base, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(base, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
