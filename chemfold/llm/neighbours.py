@@ -20,6 +20,7 @@ from chemfold.session import new_run_dir
 
 TABLES, PROBES = 16, 7
 SLICE = 8192  # vectors of a bucket that one task compares at a time
+GROUP = 16  # neighbouring buckets that are handled together
 
 
 def rotations(vectors: np.ndarray, tables: int) -> Iterator[np.ndarray]:
@@ -56,17 +57,28 @@ def _buckets(longest: float, tables: int, probes: int):
 
 
 def _compare(keep: int):
+    """For each query of a group of buckets, the ``keep`` best vectors in the buckets it asks for."""
     def compare(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or index.empty:
-            return pd.DataFrame({"query": [], "found": [], "score": []}).astype({"query": "int64", "found": "int64"})
-        a, b = (np.array(x["vector"].tolist(), dtype=np.float64) for x in (queries, index))
-        ids, own, rows = index["node"].to_numpy(), queries["query"].to_numpy(), []
-        for lo in range(0, len(a), 512):
-            scores = a[lo:lo + 512] @ b.T
-            top = np.argpartition(-scores, keep - 1, 1)[:, :keep] if len(b) > keep else np.broadcast_to(np.arange(len(b)), scores.shape)
-            rows.append(pd.DataFrame({"query": np.repeat(own[lo:lo + 512], top.shape[1]), "found": ids[top].ravel(),
-                                      "score": np.take_along_axis(scores, top, 1).ravel()}))
-        return pd.concat(rows)
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        if len(queries) and len(index):
+            a, b = (np.array(x["vector"].tolist(), dtype=np.float64) for x in (queries, index))
+            asked, own, held, ids = (x.to_numpy() for x in (queries["bucket"], queries["query"], index["bucket"], index["node"]))
+            parts = []
+            for bucket in np.unique(asked):
+                rows, there = np.flatnonzero(asked == bucket), np.flatnonzero(held == bucket)
+                for lo in range(0, len(rows) if len(there) else 0, 512):
+                    part = rows[lo:lo + 512]
+                    scores = a[part] @ b[there].T
+                    top = (np.argpartition(-scores, keep - 1, 1)[:, :keep] if len(there) > keep
+                           else np.broadcast_to(np.arange(len(there)), scores.shape))
+                    parts.append((np.repeat(own[part], top.shape[1]), ids[there[top]].ravel(), np.take_along_axis(scores, top, 1).ravel()))
+            if parts:
+                found = [np.concatenate(x) for x in zip(*parts)]
+                order = np.lexsort((-found[2], found[0]))
+                first = np.searchsorted(found[0][order], found[0][order])
+                order = order[np.arange(len(order)) - first < keep]
+                found = [x[order] for x in found]
+        return pd.DataFrame(dict(zip(("query", "found", "score"), found)))
     return compare
 
 
@@ -111,8 +123,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     queries = (nodes.where("asks").select(F.col("node").alias("query"), "vector", F.explode(_buckets(longest, TABLES, PROBES)("vector")).alias("bucket"))
                .join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     keep = k + 1  # the query itself is among what it finds
-    found = (queries.select("bucket", "part", "query", "vector").groupBy("bucket", "part")
-             .cogroup(index.select("bucket", "part", "node", "vector").groupBy("bucket", "part"))
+    near = [F.floor(F.col("bucket") / GROUP).alias("group"), "part"]
+    found = (queries.select("bucket", "part", "query", "vector").groupBy(*near)
+             .cogroup(index.select("bucket", "part", "node", "vector").groupBy(*near))
              .applyInPandas(_compare(keep + 4), "query long, found long, score double"))
     best = found.groupBy("query", "found").agg(F.max("score").alias("score"))
     best = smallest(best, ["query"], [F.desc("score"), F.col("found")], keep + 4, F.col("found")).select("query", "found")
