@@ -49,9 +49,8 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return low[first] & ~PLACE, owner[first], window[first] - starts[owner[first]], np.diff(np.append(first, len(window))), tags
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors found in many of a task's documents."""
-    total, counts = 0, {}
+def _common_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors found in many of a task's documents, and in how many."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
         anchor, owner, *_ = _seeds(batch["text"])
         order = np.lexsort((owner, anchor))
@@ -60,38 +59,67 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
         found, times = np.unique(anchor[new], return_counts=True)
         often = times > COMMON / 2 * batch.num_rows + 1
-        for a, n in zip(found[often].view(np.int64).tolist(), times[often].tolist()):
-            counts[a] = counts.get(a, 0) + n
-        total += batch.num_rows
-    counts = {a: n for a, n in counts.items() if n > COMMON / 2 * total + 1}
-    yield pa.RecordBatch.from_pydict({"anchor": pa.array(list(counts), pa.int64()), "n": pa.array(list(counts.values()), pa.int64())})
+        yield pa.RecordBatch.from_pydict({"anchor": found[often].view(np.int64), "n": times[often]})
 
 
-def _rare_seeds(common):
+def _windows(anchor: np.ndarray, n: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One code for each window of the given seeds."""
+    return mix(np.repeat(anchor, n) + tags)
+
+
+def _first_holders(common):
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows at common anchors: in how many documents of a batch, and the smallest id."""
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            anchor, owner, _, n, tags = _seeds(batch["text"])
+            kept = np.isin(anchor, common.value)
+            window = _windows(anchor[kept], n[kept], tags[np.repeat(kept, n)])
+            doc = batch["doc_id"].to_numpy()[np.repeat(owner[kept], n[kept])]
+            order = np.lexsort((doc, window))
+            found, first, times = np.unique(window[order], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"window": found.view(np.int64), "first": doc[order][first], "n": times})
+    return holders
+
+
+def _spread_seeds(common, passages):
+    """Seeds to match in the partition of their anchor.
+
+    Seeds of common anchors are split into single windows.  A window that is common itself needs no
+    match: its first holder is known, and its words are reported at once, as ``start`` with a length.
+    """
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = passages.value
         for batch in (part for whole in batches for part in slices(whole, "text")):
             anchor, owner, start, n, tags = _seeds(batch["text"])
-            rare = ~np.isin(anchor, common.value)
-            tags, n = tags[np.repeat(rare, n)], n[rare]
-            ends = np.concatenate([[0], np.cumsum(n) * 4]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[rare].view(np.int64)), batch["doc_id"].take(pa.array(owner[rare])), pa.array(start[rare].astype(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(tags)])],
-                ["anchor", "doc_id", "start", "tags"])
+            doc = batch["doc_id"].to_numpy()
+            split = np.isin(anchor, common.value)
+            each = np.repeat(np.flatnonzero(split), n[split])
+            window = _windows(anchor[split], n[split], tags[np.repeat(split, n)])
+            at = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(n[split]) - n[split], n[split])
+            place = np.minimum(np.searchsorted(known, window), max(len(known) - 1, 0))
+            common_window = known[place] == window if len(known) else np.zeros(len(window), bool)
+            alone = ~common_window
+            yield _seed_rows(window[alone], doc[owner[each[alone]]], at[alone], np.ones(int(alone.sum()), np.int64), tags[np.repeat(split, n)][alone])
+            yield _seed_rows(anchor[~split], doc[owner[~split]], start[~split], n[~split], tags[np.repeat(~split, n)])
+            if common_window.any():
+                owners, at, doc_of = owner[each[common_window]], at[common_window], doc[owner[each[common_window]]]
+                later = doc_of > first[place[common_window]]
+                owners, at, doc_of = owners[later], at[later], doc_of[later]
+                new = np.ones(len(at), bool)
+                new[1:] = (owners[1:] != owners[:-1]) | (at[1:] != at[:-1] + 1)
+                begin = np.flatnonzero(new)
+                size = np.diff(np.append(begin, len(at))) + LENGTH - 1
+                yield _seed_rows(mix(doc_of[begin].view(np.uint64) + at[begin].astype(np.uint64)), doc_of[begin], (at[begin] << 32) | size,
+                                 np.zeros(len(begin), np.int64), np.zeros(0, np.uint32))
     return seeds
 
 
-def _common_windows(common):
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            anchor, owner, start, n, tags = _seeds(batch["text"])
-            kept = np.isin(anchor, common.value)
-            each = np.repeat(np.flatnonzero(kept), n[kept])
-            at = np.arange(len(each)) - np.repeat(np.cumsum(n[kept]) - n[kept], n[kept])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(anchor[each] + tags[np.repeat(kept, n)]).view(np.int64)), batch["doc_id"].take(pa.array(owner[each])),
-                 pa.array(start[each] + at)], ["window", "doc_id", "start"])
-    return windows
+def _seed_rows(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(n) * 4]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int64)),
+         pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(tags))])],
+        ["anchor", "doc_id", "start", "tags"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +128,9 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     table = pa.Table.from_batches(batches)
+    ready = pa.compute.equal(pa.compute.binary_length(table["tags"]), 0)
+    yield from table.filter(ready).select(["doc_id", "start"]).rename_columns(["doc_id", "span"]).to_batches()
+    table = table.filter(pa.compute.invert(ready))
     anchor, doc, start = (table[c].to_numpy() for c in ("anchor", "doc_id", "start"))
     order = np.argsort(anchor, kind="stable")
     equal = anchor[order][1:] == anchor[order][:-1]
@@ -155,22 +186,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id; repeats inside one document stay.  Runs are judged on the input.  Null and empty texts have no
     words.  Repeated rows of one id are treated alike; other columns are ignored.
 
-    Anchors that more than ``COMMON`` of all documents hold, which are few, go through an aggregation
-    that combines before the shuffle and a join that splits hot keys; all others are matched in the
-    partition of their anchor.
+    Passages that more than about ``COMMON`` of all documents share are few; their first holders are
+    found by an aggregation that combines before the shuffle, and are known to all tasks.  So no anchor
+    gathers more than a small part of the rows.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    total = docs.count()
-    frequent = (docs.mapInArrow(_common, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-                .where(F.col("n") > COMMON / 2 * total).toPandas()["anchor"].to_numpy(np.int64).view(np.uint64))
-    common = spark.sparkContext.broadcast(frequent)
-    seeds = docs.mapInArrow(_rare_seeds(common), "anchor long, doc_id long, start int, tags binary")
+    often = COMMON / 2 * docs.count() + 1
+    anchors = (docs.mapInArrow(_common_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+               .where(F.col("n") > often).toPandas()["anchor"].to_numpy(np.int64))
+    common = spark.sparkContext.broadcast(anchors.view(np.uint64))
+    known = np.zeros((2, 0), np.int64)
+    if len(anchors):
+        known = (docs.mapInArrow(_first_holders(common), "window long, first long, n long").groupBy("window")
+                 .agg(F.min("first").alias("first"), F.sum("n").alias("n")).where(F.col("n") > often)
+                 .select("window", "first").toPandas().to_numpy(np.int64).reshape(-1, 2).T)
+    order = np.argsort(known[0].view(np.uint64))
+    passages = spark.sparkContext.broadcast((known[0].view(np.uint64)[order], known[1][order]))
+    seeds = docs.mapInArrow(_spread_seeds(common, passages), "anchor long, doc_id long, start long, tags binary")
     spans = seeds.repartition("anchor").mapInArrow(_extend, "doc_id long, span long")
-    if len(frequent):
-        windows = docs.mapInArrow(_common_windows(common), "window long, doc_id long, start long")
-        first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        spans = spans.union(windows.join(first, "window").where("doc_id > first")
-                            .select("doc_id", F.shiftleft("start", 32) + LENGTH))
     spans = stored(spans, f"{new_run_dir(spark, 'repeats')}/spans").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return docs.join(spans, "doc_id", "left").select("doc_id", _cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
