@@ -11,19 +11,24 @@ from chemfold.llm.text import stored
 def connected_components(links: DataFrame, root: str) -> DataFrame:
     """``node, component`` (the smallest node reachable) for every node in ``links`` (``a, b``).
 
-    Each pass takes the smallest label among a node's neighbours and then that label's own label,
-    so long chains halve in every pass.  Labels are stored after each pass.
+    In each pass every node joins its smallest neighbour's smallest neighbour, and links are redrawn
+    between the nodes joined; those within one node vanish.  So the graph shrinks fast, and later
+    passes touch little of it.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{root}/links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), f"{root}/labels-0")
-    step = 0
-    while True:
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), f"{root}/links-0")
+    labels, step = None, 0
+    while labels is None or links.limit(1).count():
         step += 1
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        lower = labels.join(near, "node").select("node", F.least("component", "near").alias("to"), F.col("component").alias("was"))
-        jump = labels.select(F.col("node").alias("to"), F.col("component").alias("next"))
-        new = stored(lower.join(jump, "to").select("node", F.least("to", "next").alias("component"), "was"), f"{root}/labels-{step}")
-        labels = new.select("node", "component")
-        if not new.where("component <> was").limit(1).count():
-            return labels
+        near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("to"))
+        near = stored(near, f"{root}/near-{step}")
+        joined = stored(near.join(near.select(F.col("node").alias("to"), F.col("to").alias("component")), "to")
+                        .select("node", "component"), f"{root}/joined-{step}")
+        end = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"new_{side}"))
+        redrawn = links.join(end("a"), "a").join(end("b"), "b").where("new_a <> new_b")
+        links = stored(redrawn.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), f"{root}/links-{step}")
+        if labels is None:
+            labels = joined
+        else:
+            later = joined.select(F.col("node").alias("component"), F.col("component").alias("final"))
+            labels = labels.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+    return stored(labels, f"{root}/labels")

@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash, odd sketches and confirmed links.
 
-A document's set holds its distinct shingles.  MinHash samples of the set give band keys; documents
-that share a key are candidates.  The samples are also folded into a bitmap in which each one flips
-a bit: the bits in which two such odd sketches differ tell how similar the sets are, most precisely
-at high similarity.  Candidates whose sketches agree are confirmed on the full sets.
+A document's set holds its distinct shingles.  MinHash values of the set give band keys; documents
+that share a key are candidates.  One-permutation MinHash samples, the smallest shingle in each part
+of the hash space, are folded into a bitmap in which each one flips a bit.  The bits in which two
+such odd sketches differ tell how similar the sets are, most precisely at high similarity.
+Candidates whose sketches agree are confirmed on the full sets.
 
 Large groups are handled without listing their pairs.  Equal sets are one node.  In every shared
 key all documents are first compared with one leader; after that, only documents that are not yet
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,57 +28,72 @@ from chemfold.llm.text import mix, run_codes, slices, stored, word_codes
 from chemfold.session import new_run_dir
 
 BANDS, ROWS = 32, 4  # two sets with similarity 0.8 share no key once in 20 million times
-SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 8
+HASHES = BANDS * ROWS
+PARTS = 8192  # of the hash space, one sample from each
+SKETCH_WORDS = 32
 SKETCH_BITS = 64 * SKETCH_WORDS
-MARGIN = 0.15  # four standard errors of the sketches' estimate at 0.8
+ERRORS = 4  # standard errors by which sketches may differ more than expected
+LEADERS = 4  # orders in which documents are picked as leaders
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
 
 
 def min_hashes(values: np.ndarray) -> np.ndarray:
-    """The smallest value of a set under each of ``SAMPLES`` hash functions."""
-    factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+    """The smallest value of a set under each of ``HASHES`` hash functions."""
+    factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
     parts = [(values[lo:lo + 4096, None] * factors).min(0) for lo in range(0, len(values), 4096)]
     return np.min(parts, axis=0)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap in which each sample flips the bit that its hash names."""
-    places = mix(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def odd_sketch(values: np.ndarray) -> tuple[int, np.ndarray]:
+    """Samples of a sorted set, one from each part that has any: their number and odd sketch."""
+    part = values >> np.uint64(64 - (PARTS - 1).bit_length())
+    samples = values[np.diff(part, prepend=part[0] + np.uint64(1)) != 0]
+    odd = np.bincount((mix(samples) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return len(samples), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _fingerprint(size: int):
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             codes, starts = word_codes(batch["text"], lower=True)
-            n, keys, bands, sketches = [], [], [], []
+            n, keys, bands, samples, sketches = [], [], [], [], []
             for lo, hi in zip(starts, starts[1:]):
                 words = codes[lo:hi]
                 shingles = np.unique(run_codes(words, min(size, len(words)))) if len(words) else words
                 n.append(len(shingles))
                 if not len(shingles):
-                    keys.append((None, None)), bands.append(None), sketches.append(None)
+                    for column, empty in ((keys, (None, None)), (bands, None), (samples, 0), (sketches, None)):
+                        column.append(empty)
                     continue
-                samples = min_hashes(shingles)
+                picked, sketch = odd_sketch(shingles)
                 keys.append((int(shingles.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64))))
-                bands.append(mix(run_codes(samples, ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-                sketches.append(odd_sketch(samples))
+                bands.append(mix(run_codes(min_hashes(shingles), ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                samples.append(picked)
+                sketches.append(sketch)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array([k for k, _ in keys], pa.int64()),
                  pa.array([k for _, k in keys], pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key", "check", "bands", "sketch"])
+                 pa.array(samples, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key", "check", "bands", "n_samples", "sketch"])
     return fingerprint
 
 
 def similar_sketches(a: Column, b: Column, similarity: float) -> Column:
-    """Whether two odd sketches differ in few enough bits for sets of the given similarity."""
-    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    changed = 2 * SAMPLES * (1 - similarity + MARGIN)
-    return differing <= SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** changed)
+    """Whether two documents' odd sketches differ in no more bits than sets of ``similarity`` may.
+
+    The sets' sizes give the size of their union at that similarity, and it the number of samples they
+    share.  The limit lies ``ERRORS`` standard errors of sampling and folding above the expected bits.
+    """
+    union = (a["n_shingles"] + b["n_shingles"]) / (1 + similarity)
+    parts = PARTS * (1 - F.exp(-union / PARTS))
+    apart = F.greatest(a["n_samples"] + b["n_samples"] - 2 * similarity * parts, F.lit(0.0))
+    sampling = 4 * parts * similarity * (1 - similarity) * F.greatest(1 - parts / union, F.lit(0.0))
+    fill = apart / SKETCH_BITS
+    left = F.exp(-4 * fill)
+    folding = SKETCH_BITS * ((1 - left) / 4 - fill * left)
+    limit = SKETCH_BITS / 2 * (1 - F.exp(-2 * fill)) + ERRORS * F.sqrt(F.greatest(folding + left * sampling, F.lit(1.0)))
+    return sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= limit
 
 
 def shingle_set(text: str, size: int) -> set:
@@ -109,41 +126,44 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     root = new_run_dir(docs.sparkSession, "near")
     docs = docs.select("doc_id", "text")
     prints = stored(docs.mapInArrow(_fingerprint(size), "doc_id long, n_shingles long, key long, check long, "
-                                    "bands array<long>, sketch array<long>"), f"{root}/prints")
+                                    "bands array<long>, n_samples long, sketch array<long>"), f"{root}/prints")
     heads = prints.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc_id").alias("head"))
     members = stored(prints.select("doc_id", "n_shingles", "key", "check").distinct().join(heads, ["key", "check"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), f"{root}/members")
     nodes = prints.join(members.where("doc_id = head and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
-    keys = nodes.select("doc_id", F.explode("bands").alias("band")).distinct()
-    leaders = (keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("first"))
+    keys = nodes.select("doc_id", F.posexplode("bands").alias("at", "band")).distinct()
+    leaders = (keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64(F.col("at") % LEADERS, "doc_id"), "doc_id")).alias("first"))
                .where("n > 1").select("band", F.col("first.doc_id").alias("leader")))
     shared = stored(keys.join(leaders, "band"), f"{root}/shared")
     candidates = shared.select("doc_id").distinct()
     texts = stored(docs.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{root}/texts")
-    sketches = stored(nodes.join(candidates, "doc_id", "left_semi").select("doc_id", "sketch").dropDuplicates(["doc_id"]), f"{root}/sketches")
-    sketch_of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    agree = similar_sketches(F.col("sketch_a"), F.col("sketch_b"), percent / 100)
+    about = F.struct("n_shingles", "n_samples", "sketch", "bands").alias("about")
+    sketches = stored(nodes.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", about), f"{root}/sketches")
+    of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("about").alias(f"about_{side}"))
+    agree = similar_sketches(F.col("about_a"), F.col("about_b"), percent / 100)
 
-    pairs = (shared.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-             .distinct().join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(agree).select("a", "b"))
-    tested = stored(pairs, f"{root}/led")
+    led = shared.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    tested = stored(led.join(of("a"), "a").join(of("b"), "b").where(agree).select("a", "b"), f"{root}/led")
     links = stored(_confirm(tested, texts, size, percent), f"{root}/links-led")
     labels = connected_components(links, f"{root}/led-components")
 
-    # What its key's leader didn't link is compared with all others there; the join itself tests the sketches.
+    # What a key's leader isn't connected with is compared with all others there, inside the join.
     label_of = labels.withColumnRenamed("node", "doc_id")
     placed = (shared.join(label_of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
               .join(label_of.select(F.col("doc_id").alias("leader"), F.col("component").alias("main")), "leader", "left")
-              .withColumn("main", F.coalesce("main", "leader")).join(sketches, "doc_id"))
-    placed = stored(placed.select("band", "doc_id", "component", "main", "sketch"), f"{root}/placed")
-    apart = placed.where("component <> main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
-    others = placed.join(apart.select("band").distinct(), "band", "left_semi").select(
-        "band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("main"), F.col("sketch").alias("sketch_b"))
-    rest = (apart.join(others, (apart["band"] == others["band"]) & (F.col("component_a") != F.col("component_b"))
-                       & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))) & agree)
+              .withColumn("main", F.coalesce("main", "leader")))
+    placed = stored(placed.select("band", "at", "doc_id", "component", "main"), f"{root}/members-of-keys")
+    apart = placed.where("component <> main")
+    placed = placed.join(apart.select("band").distinct(), "band", "left_semi").join(sketches, "doc_id")
+    placed = stored(placed.select("band", "at", "doc_id", "component", "main", "about"), f"{root}/placed")
+    one = placed.where("component <> main").select("band", "at", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("about").alias("about_a"))
+    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), "main", F.col("about").alias("about_b"))
+    first_key = reduce(Column.__and__, ((F.col("at") <= i) | (F.col("about_a.bands")[i] != F.col("about_b.bands")[i]) for i in range(BANDS)))
+    rest = (one.join(other, (one["band"] == other["band"]) & (F.col("component_a") != F.col("component_b"))
+                     & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))) & first_key & agree)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
     more = stored(_confirm(rest, texts, size, percent), f"{root}/links-rest")
-    final = connected_components(links.union(more), f"{root}/components")
+    final = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), f"{root}/components")
     return (members.join(final.withColumnRenamed("node", "head"), "head", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "head").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
