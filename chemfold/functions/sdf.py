@@ -41,11 +41,12 @@ def _charge_from_code(line: Column) -> Column:
 
 
 def _chg_entries(lines: Column) -> Column:
-    """(atom number, charge) pairs from every ``M  CHG`` line, in file order."""
-    chg_lines = F.filter(lines, lambda l: l.startswith("M  CHG"))
+    """(atom number, charge) pairs from every ``M  CHG`` line before ``M  END``; NULL without such a line."""
+    end = F.array_position(F.transform(lines, lambda l: l.startswith("M  END")), True)
+    chg_lines = F.filter(F.slice(lines, 1, F.greatest(end, F.lit(1)).cast("int")), lambda l: l.startswith("M  CHG"))
 
     def entries(line: Column) -> Column:
-        tokens = F.split(F.trim(F.substring(line, 7, 100000)), " +")
+        tokens = F.split(F.trim(F.substring(line, F.lit(7), F.length(line))), " +")
         n_pairs = F.coalesce(at(tokens, 0).try_cast("int"), F.lit(0))
         return F.when(n_pairs > 0, F.transform(
             F.sequence(F.lit(0), n_pairs - 1),
@@ -53,7 +54,7 @@ def _chg_entries(lines: Column) -> Column:
                                at(tokens, 2 + 2 * k).try_cast("int").alias("charge")))
         ).otherwise(F.array().cast("array<struct<atom:int,charge:int>>"))
 
-    return F.flatten(F.transform(chg_lines, entries))
+    return F.when(F.size(chg_lines) > 0, F.flatten(F.transform(chg_lines, entries)))
 
 
 def _mol_id(text: Column, lines: Column, id_field: str) -> Column:
@@ -106,7 +107,7 @@ def _parse_lines(text: Column, lines: Column, id_field: str) -> Column:
                                F.when(mol_id.isNull(), F.lit("no_id")))
 
             def with_charges(chg: Column) -> Column:
-                has_chg = F.size(chg) > 0
+                has_chg = chg.isNotNull()
                 atoms = F.transform(atom_lines, lambda l, i: F.struct(
                     i.cast("int").alias("idx"),
                     F.trim(F.substring(l, 32, 3)).alias("element"),

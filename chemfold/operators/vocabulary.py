@@ -28,11 +28,10 @@ def _exploded(df: DataFrame, features: list[str], key_cols: list[str]) -> DataFr
 
 
 def build_vocabulary(df: DataFrame, features: list[str], min_df: int = 2,
-                     max_size: int | None = None, key_cols=("dataset", "mol_id")) -> DataFrame:
+                     key_cols=("dataset", "mol_id")) -> DataFrame:
     """``feature, key, doc_freq, id``: kept keys with dense 0-based ids per feature.
 
-    Ids follow doc_freq descending, then key ascending in binary order;
-    ``max_size`` keeps the first ids of each feature.
+    Ids follow doc_freq descending, then key ascending in binary order.
     """
     key_cols = [c for c in key_cols if c in df.columns]
     freq = (_exploded(df, features, key_cols).groupBy("feature", "key")
@@ -40,11 +39,8 @@ def build_vocabulary(df: DataFrame, features: list[str], min_df: int = 2,
             .where(F.col("doc_freq") >= min_df))
     ranked = dense_index(freq, [F.col("feature"), F.col("doc_freq").desc(), F.col("key")], "_gid")
     firsts = ranked.groupBy("feature").agg(F.min("_gid").alias("_first"))
-    vocab = (ranked.join(F.broadcast(firsts), on="feature")
-             .select("feature", "key", "doc_freq", (F.col("_gid") - F.col("_first")).cast("int").alias("id")))
-    if max_size is not None:
-        vocab = vocab.where(F.col("id") < max_size)
-    return vocab
+    return (ranked.join(F.broadcast(firsts), on="feature")
+            .select("feature", "key", "doc_freq", (F.col("_gid") - F.col("_first")).cast("int").alias("id")))
 
 
 def vocabulary_sizes(vocabulary: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ class Release:
         source file (size or modification time) starts a new run.
         """
         fingerprint = _source_fingerprint(spark, source_dir)
-        key = (id(spark.sparkContext), os.path.abspath(source_dir), fingerprint)
+        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), fingerprint)
         if key not in _SHARED:
             from chemfold.session import runs_root
             run_dir = os.path.join(runs_root(spark), _run_id(source_dir, fingerprint))

@@ -3,8 +3,9 @@
 An SDF file is a sequence of records, each terminated by a ``$$$$`` line.
 Reading splits the text on that terminator with Spark's text source, so a
 plain file is split across many tasks and every record stays whole; a gzip
-file is read by one task per file and then spread out.  CRLF files are read
-with a CRLF terminator and turned into LF text.
+file is read by one task per file and then spread out.  The text source splits
+at the kind of terminator line, LF or CRLF, that the input has more of; those
+of the other kind are split within its rows.  All text is turned into LF text.
 """
 
 from __future__ import annotations
@@ -16,23 +17,25 @@ TERMINATOR = "$$$$"
 
 
 def detect_line_ending(spark: SparkSession, path: str) -> str:
-    """``'\\r\\n'`` when the first line of the (first) file ends with CR, else ``'\\n'``."""
-    first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
-    return "\r\n" if first and first[0][0].endswith("\r") else "\n"
+    """``'\\r\\n'`` when most terminator lines end so, else ``'\\n'``."""
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.col("value").isin(TERMINATOR, TERMINATOR + "\r"))
+    balance = lines.agg(F.sum(F.when(F.col("value") == TERMINATOR, -1).otherwise(1))).first()[0]
+    return "\r\n" if (balance or 0) > 0 else "\n"
 
 
 def read_sdf(spark: SparkSession, path: str, line_ending: str = "auto",
              num_partitions: int | None = None) -> DataFrame:
     """One row per ``$$$$``-terminated record: ``record`` with LF line ends.
 
-    ``line_ending`` is ``'\\n'``, ``'\\r\\n'`` or ``'auto'`` (look at the first
-    line).  Splitting happens only at terminator lines, so a text that contains
+    ``line_ending`` is ``'\\n'``, ``'\\r\\n'`` or ``'auto'`` (the more frequent
+    one).  It only decides how the work is split: terminators of both kinds end a record.  Splitting happens only at terminator lines, so a text that contains
     one reads back as two records.  ``num_partitions`` spreads the records of
     unsplittable (gzip) input over that many tasks.
     """
     sep = detect_line_ending(spark, path) if line_ending == "auto" else line_ending
     terminator = f"{sep}{TERMINATOR}{sep}"
-    raw = spark.read.option("lineSep", terminator).text(path)
+    raw = (spark.read.option("lineSep", terminator).text(path)
+           .select(F.explode(F.split("value", r"\r?\n\$\$\$\$\r?\n", -1)).alias("value")))
     # A file that starts with a terminator line, or ends without one, leaves
     # the terminator at the edge of a record: strip it there.
     text = F.regexp_replace(F.col("value"), r"^\$\$\$\$(\r?\n|$)", "")

@@ -140,3 +140,15 @@ def test_shards_keep_every_record(spark, scratch):
     back = read_sdf(spark, out, line_ending="\n")
     assert Counter(r.record.rstrip("\n") for r in back.collect()) == Counter(t.rstrip("\n") for t in texts)
     assert {int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("shard=")} <= set(range(4))
+
+
+def test_charge_lines_replace_atom_codes(spark):
+    """Records made up for the test: a charge line without entries, and one after the end of the block."""
+    from pyspark.sql import functions as F
+
+    from chemfold.functions.sdf import parse_record
+    atom = "    0.0000    0.0000    0.0000 N   0  3  0  0  0"
+    head = f"m1\n\n\n  1  0  0  0  0  0            999 V2000\n{atom}\n"
+    texts = [head + "M  END\n", head + "M  CHG  0\nM  END\n", head + "M  END\n> <note>\nM  CHG  1   1  -1\n\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, record string").select("i", parse_record(F.col("record")).alias("p"))
+    assert [r.p.atoms[0].charge for r in rows.orderBy("i").collect()] == [1, 0, 1]

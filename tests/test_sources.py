@@ -8,6 +8,7 @@ import pytest
 
 from chemfold.schemas import ACTIVITIES
 from chemfold.sources.publish import publish_tables
+from chemfold.sources.sdf import read_sdf
 from chemfold.sources.sqlite import read_sqlite
 from chemfold.sources.stages import read_stage, stage_complete, write_stage
 
@@ -50,3 +51,14 @@ def test_publish_refuses_overwrite(spark, scratch):
     assert [(r.name, r.n_rows) for r in listing] == [("a", 3)]
     with pytest.raises(FileExistsError):
         publish_tables(spark, {"a": spark.range(3)}, out)
+
+
+def test_sdf_with_both_line_ends(spark, scratch):
+    """Records made up for the test; the first has CRLF ends, most others don't."""
+    records = [f"title {i}\n prog\n\n  0  0\nM  END" for i in range(10)]
+    ends = ["\r\n", "\n", "\n", "\r\n", "\n", "\n", "\n", "\r\n", "\r\n", "\n"]
+    for name, order in (("mixed", ends), ("mostly_crlf", ["\n", *["\r\n"] * 9])):
+        path = f"{scratch}/{name}.sdf"
+        with open(path, "w", newline="") as f:
+            f.write("".join(r.replace("\n", e) + f"{e}$$$${e}" for r, e in zip(records, order)))
+        assert sorted(r.record.strip("\n") for r in read_sdf(spark, path).collect()) == records
