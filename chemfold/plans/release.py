@@ -27,8 +27,9 @@ from chemfold.operators.export import PRESETS, record_rows
 from chemfold.operators.features import compute_features, with_paths
 from chemfold.operators.merge import index_assays, merge_assays
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
-from chemfold.sources.sdf import shard_records
-from chemfold.sources.stages import path_exists, read_stage, stage_complete, write_stage
+from chemfold.sources import publish
+from chemfold.sources.sdf import shard_of, shard_records
+from chemfold.sources.stages import path_exists, read_stage, stage_complete, write_stage, write_whole
 from chemfold.session import new_run_dir
 from chemfold.tables import read_table
 
@@ -142,6 +143,12 @@ class Release:
         self._done.add(name)
         return read_stage(self.spark, self.run_dir, name)
 
+    def _write_once(self, name: str, path: str, write) -> None:
+        """Write files other than a stage table to ``path`` unless this run already has them."""
+        if name not in self._done and not (self.resume and path_exists(self.spark, path)):
+            write_whole(self.spark, path, write)
+        self._done.add(name)
+
     # -- ingestion ---------------------------------------------------------
     def assays_flat(self) -> DataFrame:
         """Stage ``chembl/assays``: the flat measurement table."""
@@ -159,11 +166,8 @@ class Release:
         """Write ``chembl/data/sdf_shards/shard=<k>/`` and return (record_no, shard)."""
         path = os.path.join(self.run_dir, "chembl", "data", "sdf_shards")
         records = self.table("sdf_records")
-        if "sdf_shards" in self._done:
-            from chemfold.sources.sdf import shard_of
-            return records.select("record_no", shard_of(F.col("record_no"), num_shards).alias("shard"))
-        self._done.add("sdf_shards")
-        return shard_records(records, path, num_shards)
+        self._write_once("sdf_shards", path, lambda p: shard_records(records, p, num_shards))
+        return records.select("record_no", shard_of(F.col("record_no"), num_shards).alias("shard"))
 
     def quarantine(self) -> DataFrame:
         """Stage ``chembl/quarantine``: records that failed to parse, with the original text."""
@@ -279,65 +283,50 @@ class Release:
         from chemfold.sources.tfrecord import write_tfrecords
         name = f"records_{preset}"
         rows = record_rows(self.export_table(preset), PRESETS[preset], self.table("cluster_map"))
-        have = name in self._done or (self.resume and self._record_set_complete(name))
-        if not have:
-            write_tfrecords(rows, os.path.join(self.run_dir, name), partition_by="fold")
-        self._done.add(name)
+        self._write_once(name, os.path.join(self.run_dir, name), lambda p: write_tfrecords(rows, p, partition_by="fold"))
         return rows
 
-    def _record_set_complete(self, name: str) -> bool:
-        """True when the TFRecord set ``name`` was committed (its ``_SUCCESS`` marker exists)."""
-        return path_exists(self.spark, os.path.join(self.run_dir, name, "_SUCCESS"))
-
     def label_records(self) -> DataFrame:
         """Write ``records_labels/fold=<k>/*.tfrecord`` (ids, fold, labels) once per run; read them back."""
         from chemfold.sources.tfrecord import read_tfrecords, write_tfrecords
         name = "records_labels"
         rows = record_rows(self.merged(), [], self.table("cluster_map"))
         path = os.path.join(self.run_dir, name)
-        have = name in self._done or (self.resume and self._record_set_complete(name))
-        if not have:
-            write_tfrecords(rows, path, partition_by="fold")
-        self._done.add(name)
+        self._write_once(name, path, lambda p: write_tfrecords(rows, p, partition_by="fold"))
         return read_tfrecords(self.spark, path, rows.schema)
 
     # -- publishing ------------------------------------------------------------
     def publish(self, results_dir: str) -> DataFrame:
-        """Copy the run's stage tables and record sets to ``results_dir``; list what was published.
+        """Copy all stage tables and record sets of the run to ``results_dir``; ``name, n_rows`` of each.
 
-        Refuses to overwrite an existing results location.  Record sets are
-        written again from their rows with the TFRecord sink, so no file passes
-        through the Spark driver, and are counted from the published files.
+        Refuses to overwrite a published run, and completes one whose publishing was stopped.  Record
+        sets are written again from their rows with the TFRecord sink, so no file passes through the
+        Spark driver, and are counted from the published files.
         """
-        from chemfold.sources.publish import publish_tables
-        from chemfold.sources.tfrecord import tfrecord_stats, write_tfrecords
-        listed = {
-            "assays": self.assays_flat(),
-            "compounds": self.compounds(),
-            "assays_processed": self.assays_processed(),
-            "merged_data": self.merged(),
+        tables = {
+            "assays": self.assays_flat,
+            "compounds": self.compounds,
+            "quarantine": self.quarantine,
+            "assays_processed": self.assays_processed,
+            "assay_index": self.assay_index,
+            "valid_graphs": self.valid_graphs,
+            "structures": self.structures,
+            "merged_data": self.merged,
+            "graphs": self.graphs,
+            "features_semisparse": self.features_semisparse,
+            "features_sparse": self.features_sparse,
+            "features_tox_morgan_partial": self.features_tox_partial,
+            "features_tox_morgan": self.features_tox_morgan,
         }
+        items = {name: publish.table(stage()) for name, stage in tables.items()}
+        for branch in CLEANED:
+            items[f"features_{branch}_clean/vocabulary"] = publish.table(self.vocabulary(branch))
+            items[f"features_{branch}_clean/data_clean"] = publish.table(self.cleaned(branch))
         for preset in PRESETS:
-            self.records(preset)
-        listing = publish_tables(self.spark, listed, results_dir)
-        unlisted = {
-            "assay_index": self.assay_index(),
-            "features_semisparse": self.features_semisparse(),
-            "features_sparse": self.features_sparse(),
-            "features_tox_morgan": self.features_tox_morgan(),
-            "features_semisparse_clean/data_clean": self.cleaned("semisparse"),
-            "features_sparse_clean/data_clean": self.cleaned("sparse"),
-        }
-        for name, df in unlisted.items():
-            df.write.mode("errorifexists").parquet(os.path.join(results_dir, name))
-        counts = []
-        for preset in PRESETS:
-            path = os.path.join(results_dir, f"records_{preset}")
-            write_tfrecords(record_rows(self.export_table(preset), PRESETS[preset], self.table("cluster_map")),
-                            path, partition_by="fold")
-            n = tfrecord_stats(self.spark, path).agg(F.sum("n_records")).first()[0] or 0
-            counts.append((f"records_{preset}", int(n)))
-        return listing.unionByName(self.spark.createDataFrame(counts, "name string, n_rows bigint"))
+            items[f"records_{preset}"] = publish.record_set(self.records(preset))
+        items["records_labels"] = publish.record_set(record_rows(self.merged(), [], self.table("cluster_map")))
+        items["sdf_shards"] = publish.sdf_shards(self.table("sdf_records"))
+        return publish.publish_items(self.spark, items, results_dir)
 
 
 # Keyed features that each branch prunes and re-encodes; bit features are exported as they are.
@@ -426,19 +415,21 @@ def run_release(spark: SparkSession, source_dir: str, run_id: str | None = None,
         run_id = run_id or _run_id(source_dir, _source_fingerprint(spark, source_dir)) + f"-p{num_partitions}"
         release = Release(spark, source_dir, run_dir=os.path.join(root, run_id),
                           num_partitions=num_partitions, resume=True)
-    results_dir = os.path.join(root, "results", os.path.basename(release.run_dir))
-    listing = os.path.join(release.run_dir, "published.parquet")
-    if stage_complete(spark, release.run_dir, "published.parquet"):
-        return spark.read.parquet(listing)
-    release.publish(results_dir).coalesce(1).write.mode("overwrite").parquet(listing)
-    return spark.read.parquet(listing)
+    return _published(release)
 
 
-def store_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the session's run over ``source_dir`` to a new results location; ``name, n_rows`` per item."""
+def _published(release: Release) -> DataFrame:
+    """Publish a run to the results location of its name, or list it if it is published already."""
     from chemfold.session import runs_root
-    import uuid
-    release = Release.shared(spark, source_dir)
-    results_dir = os.path.join(runs_root(spark), "results",
-                               f"{os.path.basename(release.run_dir)}-{uuid.uuid4().hex[:8]}")
-    return release.publish(results_dir).where(~F.col("name").isin("assay_index"))
+    results_dir = os.path.join(runs_root(release.spark), "results", os.path.basename(release.run_dir))
+    listing = publish.published(release.spark, results_dir)
+    return release.publish(results_dir) if listing is None else listing
+
+
+def store_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the shared run over ``source_dir``; ``name, n_rows`` of its main tables and record sets.
+
+    A run that is published already is listed and left as it is.
+    """
+    main = ["assays", "compounds", "assays_processed", "merged_data", *(f"records_{preset}" for preset in PRESETS)]
+    return _published(Release.shared(spark, source_dir)).where(F.col("name").isin(main))

@@ -8,6 +8,8 @@ resumed run that the stage is complete.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +49,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def stage_complete(spark: SparkSession, run_dir: str, name: str) -> bool:
     """True when the stage has been written completely (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, os.path.join(stage_path(run_dir, name), "_SUCCESS"))
+
+
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Call ``write`` with a new folder beside ``path``, which takes that name once it is complete.
+
+    So whatever stands at ``path`` is whole, and a stopped attempt can simply be made again.  What it
+    had written stays in its own folder, whose name starts with ``_`` so that no reader picks it up.
+    """
+    parent, name = os.path.split(path.rstrip("/"))
+    attempt = os.path.join(parent, f"_{name}-{uuid.uuid4().hex[:12]}")
+    write(attempt)
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(hadoop_path(attempt), hadoop_path(path)):
+        raise OSError(f"cannot rename {attempt} to {path}")

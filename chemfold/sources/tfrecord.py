@@ -34,6 +34,7 @@ back rounded to single precision.
 
 from __future__ import annotations
 
+import io
 import os
 import struct
 import uuid
@@ -64,30 +65,53 @@ def _crc_table() -> np.ndarray:
 _TABLE = _crc_table()
 
 
+_CHUNK = 256
+
+
+def _chunk_table() -> np.ndarray:
+    """What ``_CHUNK`` zero bytes make of a checksum, for each value of each of its four bytes."""
+    crc = np.arange(256, dtype=np.uint32) << (8 * np.arange(4, dtype=np.uint32))[:, None]
+    for _ in range(_CHUNK):
+        crc = _TABLE[crc & 0xFF] ^ (crc >> 8)
+    return crc
+
+
+_SKIP = _chunk_table()
+
+
 def crc32c_many(buffers: list[bytes]) -> np.ndarray:
-    """CRC-32C of many byte strings at once, stepping all of them byte by byte in NumPy."""
-    n = len(buffers)
-    if n == 0:
+    """CRC-32C of many byte strings at once.
+
+    Leading zero bytes don't change a checksum that starts at 0, so every string is padded in front
+    to whole chunks.  All chunks are stepped through together and then joined string by string, so
+    memory follows the number of bytes, however long a single string is.
+    """
+    if not buffers:
         return np.zeros(0, dtype=np.uint32)
-    lens = np.fromiter((len(b) for b in buffers), dtype=np.int64, count=n)
-    order = np.argsort(lens, kind="stable")
-    out = np.zeros(n, dtype=np.uint32)
-    # Process records in length order so each step works only on records still running.
-    sorted_bufs = [buffers[i] for i in order]
-    sorted_lens = lens[order]
-    width = int(sorted_lens[-1])
-    mat = np.zeros((n, max(width, 1)), dtype=np.uint8)
-    for r, b in enumerate(sorted_bufs):
-        mat[r, :len(b)] = np.frombuffer(b, dtype=np.uint8)
-    crc = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
-    start = 0
-    for j in range(width):
-        while start < n and sorted_lens[start] <= j:
-            start += 1
-        live = crc[start:]
-        crc[start:] = _TABLE[(live ^ mat[start:, j]) & 0xFF] ^ (live >> 8)
-    out[order] = crc ^ np.uint32(0xFFFFFFFF)
-    return out
+    sizes = np.fromiter(map(len, buffers), dtype=np.int64, count=len(buffers))
+    n_chunks = np.maximum(-(-sizes // _CHUNK), 1)
+    ends = np.cumsum(n_chunks)
+    data = np.frombuffer(bytearray().join(
+        part for b, n in zip(buffers, n_chunks.tolist()) for part in (bytes(n * _CHUNK - len(b)), b)), dtype=np.uint8)
+    # The standard starts from all ones: that inverts the first four bytes.
+    for i in range(4):
+        data[(ends * _CHUNK - sizes + i)[sizes > i]] ^= 0xFF
+    chunks = data.reshape(-1, _CHUNK)
+    crc = np.zeros(len(chunks), dtype=np.uint32)
+    for j in range(_CHUNK - min(int(sizes.max()), _CHUNK), _CHUNK):
+        crc = _TABLE[(crc ^ chunks[:, j]) & 0xFF] ^ (crc >> 8)
+    first = ends - n_chunks
+    out = crc[first]
+    live, step = np.flatnonzero(n_chunks > 1), 1
+    while len(live):
+        c = out[live]
+        out[live] = (_SKIP[0][c & 0xFF] ^ _SKIP[1][(c >> 8) & 0xFF] ^ _SKIP[2][(c >> 16) & 0xFF] ^ _SKIP[3][c >> 24]
+                     ^ crc[first[live] + step])
+        step += 1
+        live = live[n_chunks[live] > step]
+    short = sizes < 4
+    out[short] ^= np.uint32(0xFFFFFFFF) >> (8 * sizes[short]).astype(np.uint32)
+    return out ^ np.uint32(0xFFFFFFFF)
 
 
 def crc32c(data: bytes) -> int:
@@ -114,22 +138,9 @@ def frame_records(payloads: list[bytes]) -> bytes:
     return b"".join(parts)
 
 
-def read_records(data: bytes, verify: bool = True) -> list[bytes]:
+def read_records(data: bytes) -> list[bytes]:
     """Split TFRecord bytes back into payloads, checking both checksums."""
-    out, pos = [], 0
-    while pos < len(data):
-        (length,) = struct.unpack_from("<Q", data, pos)
-        (lcrc,) = struct.unpack_from("<I", data, pos + 8)
-        payload = data[pos + 12:pos + 12 + length]
-        (dcrc,) = struct.unpack_from("<I", data, pos + 12 + length)
-        if verify:
-            if int(_mask(crc32c_many([data[pos:pos + 8]]))[0]) != lcrc:
-                raise ValueError("corrupt length checksum")
-            if int(_mask(crc32c_many([payload]))[0]) != dcrc:
-                raise ValueError("corrupt payload checksum")
-        out.append(payload)
-        pos += 16 + length
-    return out
+    return list(_iter_framed(io.BytesIO(data)))
 
 
 # -- Example encoding -----------------------------------------------------------
@@ -229,6 +240,7 @@ class TFRecordWriter(DataSourceArrowWriter):
         self.schema = schema
         self.partition_by = partition_by
         self.kinds = column_kinds(schema)
+        self.scratch = f"_temporary/{uuid.uuid4().hex[:12]}"  # of all attempts of this job
 
     def write(self, iterator):
         from pyspark import TaskContext
@@ -250,7 +262,7 @@ class TFRecordWriter(DataSourceArrowWriter):
                     if sub not in streams:
                         name = f"part-{part:05d}-{attempt}.tfrecord"
                         final = "/".join(x for x in (root, sub, name) if x)
-                        tmp = "/".join(x for x in (root, "_temporary", attempt, sub, name) if x)
+                        tmp = "/".join(x for x in (root, self.scratch, sub, name) if x)
                         fs.create_dir(tmp.rsplit("/", 1)[0], recursive=True)
                         streams[sub] = fs.open_output_stream(tmp)
                         files.append((tmp, final))
@@ -262,35 +274,27 @@ class TFRecordWriter(DataSourceArrowWriter):
         return TFRecordCommit(files=files, records=n)
 
     def commit(self, messages):
-        from pyarrow.fs import FileSelector, FileType
         fs, root = _fs_and_path(self.path)
-        scratch = root + "/_temporary"
-        attempts = set()
         for m in messages:
             for tmp, final in m.files:
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 fs.move(tmp, final)
-                attempts.add(tmp[len(scratch) + 1:].split("/", 1)[0])
-        for attempt in attempts:
-            if fs.get_file_info(f"{scratch}/{attempt}").type == FileType.Directory:
-                fs.delete_dir(f"{scratch}/{attempt}")
-        if (fs.get_file_info(scratch).type == FileType.Directory
-                and not fs.get_file_info(FileSelector(scratch))):
-            fs.delete_dir(scratch)
+        self._clear()
         fs.create_dir(root, recursive=True)
         with fs.open_output_stream(root + "/_SUCCESS"):
             pass
 
     def abort(self, messages):
+        self._clear()
+
+    def _clear(self):
+        """Delete what this job's attempts left, failed ones included."""
+        from pyarrow.fs import FileSelector, FileType
         fs, root = _fs_and_path(self.path)
-        for m in messages:
-            if m is None:
-                continue
-            for tmp, _ in m.files:
-                try:
-                    fs.delete_file(tmp)
-                except OSError:
-                    pass
+        for folder in (f"{root}/{self.scratch}", f"{root}/_temporary"):
+            if fs.get_file_info(folder).type == FileType.Directory and (
+                    folder.endswith(self.scratch) or not fs.get_file_info(FileSelector(folder))):
+                fs.delete_dir(folder)
 
 
 class TFRecordFile(InputPartition):
@@ -300,27 +304,39 @@ class TFRecordFile(InputPartition):
         self.folder_values = folder_values
 
 
-def _iter_framed(stream, verify: bool = True):
-    """Payloads of the framed records in an open input stream, read record by record."""
-    while True:
-        head = stream.read(12)
-        if not head:
-            return
-        if len(head) < 12:
-            raise ValueError("truncated record header")
-        (length,) = struct.unpack_from("<Q", head, 0)
-        (lcrc,) = struct.unpack_from("<I", head, 8)
-        body = stream.read(length + 4)
-        if len(body) < length + 4:
-            raise ValueError("truncated record")
-        payload = body[:length]
-        if verify:
-            if int(_mask(crc32c_many([head[:8]]))[0]) != lcrc:
-                raise ValueError("corrupt length checksum")
-            (dcrc,) = struct.unpack_from("<I", body, length)
-            if int(_mask(crc32c_many([payload]))[0]) != dcrc:
-                raise ValueError("corrupt payload checksum")
-        yield payload
+_READ_BYTES = 1 << 23
+
+
+def _check(column: str, parts: list[bytes], checksums: list[int]) -> None:
+    if (_mask(crc32c_many(parts)) != np.array(checksums, dtype=np.uint32)).any():
+        raise ValueError(f"corrupt {column} checksum")
+
+
+def _iter_framed(stream):
+    """Payloads of the framed records in an open input stream.
+
+    Checksums are checked for about ``_READ_BYTES`` of records at a time, before any of them is returned.
+    """
+    more = True
+    while more:
+        payloads, checksums, held = [], [], 0
+        while held < _READ_BYTES:
+            head = stream.read(12)
+            if not head:
+                more = False
+                break
+            if len(head) < 12:
+                raise ValueError("truncated record header")
+            length, length_crc = struct.unpack("<QI", head)
+            _check("length", [head[:8]], [length_crc])
+            body = stream.read(length + 4)
+            if len(body) < length + 4:
+                raise ValueError("truncated record")
+            payloads.append(body[:length])
+            checksums.append(struct.unpack_from("<I", body, length)[0])
+            held += length + 16
+        _check("payload", payloads, checksums)
+        yield from payloads
 
 
 def _scalar(dtype: DataType, value):
@@ -492,16 +508,22 @@ def tfrecord_stats(spark, path: str):
     """``path, n_records, checksums_ok`` for every ``.tfrecord`` file under ``path``."""
     import pandas as pd
 
+    from chemfold.sources.shipping import ship_package
+    ship_package(spark)
+
     def count(batches):
         for pdf in batches:
             rows = []
-            for p, content in zip(pdf["path"], pdf["content"]):
+            for p in pdf["path"]:
+                fs, file = _fs_and_path(p)
                 try:
-                    rows.append((p, len(read_records(bytes(content))), True))
-                except (ValueError, struct.error):
+                    with fs.open_input_stream(file) as stream:
+                        rows.append((p, sum(1 for _ in _iter_framed(stream)), True))
+                except ValueError:
                     rows.append((p, 0, False))
             yield pd.DataFrame(rows, columns=["path", "n_records", "checksums_ok"])
 
+    # Only the paths are taken from this source, which would load each file whole.
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.tfrecord").load(path).select("path", "content"))
+             .option("pathGlobFilter", "*.tfrecord").load(path).select("path"))
     return files.mapInPandas(count, "path string, n_records bigint, checksums_ok boolean")

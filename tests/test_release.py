@@ -1,5 +1,6 @@
 """A small run of the workflow: stage tables and the label records read back from TFRecord files."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from chemfold.operators.export import record_rows
@@ -46,3 +47,21 @@ def test_joined_graphs_equal_prepared_graphs(spark, sf001, scratch):
     assert joined.count() == prepared.count() > 0
     assert canon(joined).exceptAll(canon(prepared)).count() == 0
     assert canon(prepared).exceptAll(canon(joined)).count() == 0
+
+
+def test_published_copies_equal_the_run(spark, sf001, scratch):
+    run = dict(run_dir=scratch + "/run", num_partitions=8, min_compounds=20, resume=True)
+    first = Release(spark, sf001, **run)
+    shards = first.shards().count()
+    resumed = Release(spark, sf001, **run)
+    assert resumed.shards().count() == shards
+    listing = {r.name: r.n_rows for r in resumed.publish(scratch + "/results").collect()}
+    n = resumed.merged().count()
+    assert n > 0 and all(count == n for name, count in listing.items() if name.startswith("records_"))
+    assert listing["sdf_shards"] == shards
+    for name, stage in {"features_sparse_clean/vocabulary": resumed.vocabulary("sparse"),
+                        "quarantine": resumed.quarantine(), "assay_index": resumed.assay_index()}.items():
+        copy = spark.read.parquet(f"{scratch}/results/{name}")
+        assert copy.count() == stage.count() == listing[name] and copy.exceptAll(stage).count() == 0
+    with pytest.raises(FileExistsError):
+        resumed.publish(scratch + "/results")

@@ -1,5 +1,6 @@
 """SQLite reads, stage tables and publishing."""
 
+import glob
 import os
 import sqlite3
 from datetime import datetime, timezone
@@ -7,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from chemfold.schemas import ACTIVITIES
-from chemfold.sources.publish import publish_tables
+from chemfold.sources.publish import Item, publish_items, record_set, table
 from chemfold.sources.sdf import read_sdf
 from chemfold.sources.sqlite import read_sqlite
 from chemfold.sources.stages import read_stage, stage_complete, write_stage
@@ -47,10 +48,39 @@ def test_stage_round_trip_and_rerun_replaces(spark, scratch):
 
 def test_publish_refuses_overwrite(spark, scratch):
     out = os.path.join(scratch, "results")
-    listing = publish_tables(spark, {"a": spark.range(3)}, out).collect()
+    listing = publish_items(spark, {"a": table(spark.range(3))}, out).collect()
     assert [(r.name, r.n_rows) for r in listing] == [("a", 3)]
     with pytest.raises(FileExistsError):
-        publish_tables(spark, {"a": spark.range(3)}, out)
+        publish_items(spark, {"a": table(spark.range(3))}, out)
+
+
+def test_stopped_publishing_is_completed(spark, scratch):
+    def stop(path):
+        spark.range(2).write.parquet(path)
+        raise KeyboardInterrupt
+
+    out = os.path.join(scratch, "results")
+    items = {"a": table(spark.range(3)), "b": table(spark.range(5))}
+    with pytest.raises(KeyboardInterrupt):
+        publish_items(spark, items | {"b": Item(stop, items["b"].count)}, out)
+    assert {r.name: r.n_rows for r in publish_items(spark, items, out).collect()} == {"a": 3, "b": 5}
+    assert spark.read.parquet(f"{out}/b").count() == 5
+
+
+def test_damaged_record_file_is_not_published(spark, scratch):
+    out = os.path.join(scratch, "results")
+    rows = record_set(spark.createDataFrame([(i, i % 2) for i in range(20)], "k int, fold int"))
+
+    def damage(path):
+        rows.write(path)
+        victim = sorted(glob.glob(f"{path}/fold=1/*.tfrecord"))[0]
+        with open(victim, "r+b") as f:
+            f.seek(14)
+            f.write(b"\xff\xff")
+
+    with pytest.raises(ValueError, match="damaged"):
+        publish_items(spark, {"records": Item(damage, rows.count)}, out)
+    assert not os.path.exists(f"{out}/published")
 
 
 def test_sdf_with_both_line_ends(spark, scratch):

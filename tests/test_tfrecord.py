@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from chemfold.sources.tfrecord import (column_kinds, crc32c, decode_example, encode_example,
+from chemfold.sources.tfrecord import (column_kinds, crc32c, crc32c_many, decode_example, encode_example,
                                        frame_records, read_records, read_tfrecords, tfrecord_stats,
                                        write_tfrecords)
 from pyspark.sql import types as T
@@ -15,6 +15,34 @@ def test_crc32c_check_value():
     assert crc32c(b"123456789") == 0xE3069283
 
 
+def test_crc32c_of_many_lengths():
+    def by_byte(data):
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc ^= byte
+            for _ in range(8):
+                crc = crc >> 1 ^ (0x82F63B78 if crc & 1 else 0)
+        return crc ^ 0xFFFFFFFF
+
+    texts = [bytes((7 * i + n) % 256 for i in range(n)) for n in (0, 1, 3, 4, 5, 255, 256, 257, 700, 0, 2)]
+    assert crc32c_many(texts).tolist() == [by_byte(t) for t in texts]
+
+
+def test_failed_write_leaves_no_files(spark, scratch):
+    def fail_late(batches):
+        for batch in batches:
+            yield batch
+        raise RuntimeError("stopped")
+
+    path = os.path.join(scratch, "records")
+    df = spark.range(20).repartition(2)
+    with pytest.raises(Exception):
+        write_tfrecords(df.mapInArrow(fail_late, df.schema), path)
+    assert not glob.glob(f"{path}/**/*.tfrecord", recursive=True)
+    write_tfrecords(df, path)
+    assert sorted(os.listdir(path))[0] == "_SUCCESS" and read_tfrecords(spark, path, df.schema).count() == 20
+
+
 def test_golden_bytes():
     kinds = column_kinds(T.StructType([T.StructField("a", T.ArrayType(T.LongType()))]))
     payload = encode_example({"a": [1, 300]}, kinds)
