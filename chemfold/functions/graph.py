@@ -504,24 +504,6 @@ def motif_counts(g: Column, elements: Column, dfs8: Column) -> Column:
     return F.map_concat(base, paths)
 
 
-def lookup_bits(motifs: Column, catalog_keys: list[str], catalog_rules: list[list[int]]) -> Column:
-    """Set bits from a catalog compiled into a constant map.
-
-    ``catalog_rules[k]`` lists ``bit, min_count`` pairs for motif
-    ``catalog_keys[k]``; a bit is set when any of its rules holds.
-    """
-    table = F.map_from_arrays(F.lit(catalog_keys), F.lit(catalog_rules)) if catalog_keys else \
-        F.create_map().cast("map<string,array<int>>")
-
-    def bits_of(e: Column) -> Column:
-        return let(table[e["key"]], lambda rules: F.when(rules.isNull(), _empty(EMPTY_INT_ARRAY)).otherwise(
-            F.filter(F.transform(F.sequence(F.lit(0), F.greatest(F.size(rules) / 2 - 1, F.lit(0)).cast("int")),
-                                 lambda r: F.when(e["value"] >= rules[2 * r + 1], rules[2 * r])),
-                     lambda b: b.isNotNull())))
-
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.map_entries(motifs), bits_of))))
-
-
 # ------------------------------------------------------ structure identity ----
 
 def structure_hash(g: Column, dm: Column | None = None) -> Column:

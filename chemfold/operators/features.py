@@ -29,8 +29,8 @@ FEATURE_SETS = {
 # Key sets of the structural-key catalog used by each bit feature.
 KEY_SETS = {"PubChem": "pubchem", "maccs_fp": "maccs", "tox_fp": "tox"}
 
-# A catalog larger than this is matched with a join instead of a constant map.
-CATALOG_LOOKUP_LIMIT = 100_000
+# What identifies a compound's row, as far as the table has it.
+ROW_KEY = ["dataset", "mol_id", "record_no"]
 
 
 def with_graph(df: DataFrame) -> DataFrame:
@@ -86,19 +86,6 @@ def shed(df: DataFrame, max_distance: int = 20) -> DataFrame:
     return _apply(df, "SHED", lambda g: G.shed(g, max_distance))
 
 
-def _compiled_catalog(catalog: DataFrame, key_set: str):
-    """The rows of one key set as (motif key, [bit, min_count, ...]) lists, or None if too large."""
-    rows = catalog.where(F.col("key_set") == key_set)
-    size = rows.count()
-    if size > CATALOG_LOOKUP_LIMIT:
-        return None
-    rules: dict[str, list[int]] = {}
-    for r in rows.select("kind", "pattern", "bit", "min_count").collect():
-        rules.setdefault(f"{r['kind']}:{r['pattern']}", []).extend([int(r["bit"]), int(r["min_count"])])
-    keys = sorted(rules)
-    return keys, [rules[k] for k in keys]
-
-
 def _motifs(g: Column, paths: Column | None = None) -> Column:
     return G.motif_counts(g, g["el"], G.path_counts(g, 8) if paths is None else paths)
 
@@ -110,36 +97,33 @@ def _on_motifs(df: DataFrame, fn) -> Column:
     return _on_graph(lambda g: fn(_motifs(g)))
 
 
-def structural_keys(df: DataFrame, catalog: DataFrame, key_set: str, name: str,
-                    key: str = "mol_id") -> DataFrame:
+def structural_keys(df: DataFrame, catalog: DataFrame, key_set: str, name: str) -> DataFrame:
     """Bits of ``key_set`` that each compound satisfies, as column ``name``.
 
     A catalog row holds when the compound's count of its motif (element,
     ring, path or neighbourhood) reaches ``min_count``; a bit is set when any
-    of its rows holds.  A catalog of bounded size (checked against
-    ``CATALOG_LOOKUP_LIMIT``) becomes a constant lookup map evaluated inside
-    each row; a larger one is matched by an equi-join on the motif and the set
-    bits are grouped back per compound.
+    of its rows holds.
     """
-    compiled = _compiled_catalog(catalog, key_set)
-    if compiled is not None:
-        keys, rules = compiled
-        had = GRAPH in df.columns
-        out = with_graph(df)
-        out = out.withColumn(name, _on_motifs(out, lambda m: G.lookup_bits(m, keys, rules)))
-        return out if had else out.drop(GRAPH)
-    return _structural_keys_join(df, catalog.where(F.col("key_set") == key_set), name, key)
+    graphed = with_graph(df)
+    out = _join_key_bits(graphed.withColumn("_motifs", _on_motifs(graphed, lambda m: m)), catalog, {name: key_set})
+    return out.drop("_motifs") if GRAPH in df.columns else out.drop("_motifs", GRAPH)
 
 
-def _structural_keys_join(df: DataFrame, catalog: DataFrame, name: str, key: str) -> DataFrame:
-    graphed = with_graph(df)
-    motifs = graphed.select(key, F.explode(_on_motifs(graphed, lambda m: m)).alias("motif", "n"))
-    rules = catalog.select(F.concat("kind", F.lit(":"), "pattern").alias("motif"), "bit", "min_count")
-    hits = (motifs.join(rules, on="motif").where(F.col("n") >= F.col("min_count"))
-            .groupBy(key).agg(F.array_sort(F.collect_set("bit")).alias(name)))
-    base = df.drop(name)
-    return (base.join(hits, on=key, how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.array().cast("array<int>"))))
+def _join_key_bits(df: DataFrame, catalog: DataFrame, key_sets: dict[str, str]) -> DataFrame:
+    """Add a bit column for each of ``key_sets`` (column name to key set) by one join on ``_motifs``.
+
+    Only the motifs that a catalog row asks for are grouped back by compound.
+    """
+    ids = [c for c in ROW_KEY if c in df.columns]
+    rules = (catalog.where(F.col("key_set").isin(list(key_sets.values())))
+             .select("key_set", F.concat("kind", F.lit(":"), "pattern").alias("motif"), "bit", "min_count"))
+    bits = [F.array_sort(F.collect_set(F.when(F.col("key_set") == key_set, F.col("bit")))).alias(f"_{name}")
+            for name, key_set in key_sets.items()]
+    hits = (df.select(*ids, F.explode("_motifs").alias("motif", "n")).join(rules, "motif")
+            .where("n >= min_count").groupBy(*ids).agg(*bits))
+    out = df.drop(*key_sets)
+    return out.join(hits, ids, "left").select(*out.columns, *[
+        F.coalesce(f"_{name}", F.array().cast("array<int>")).alias(name) for name in key_sets])
 
 
 def pubchem_keys(df: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -185,7 +169,7 @@ def _with_intermediates(df: DataFrame, names: list[str]) -> DataFrame:
     return out
 
 
-def _feature_expr(name: str, catalogs) -> Column:
+def _feature_expr(name: str) -> Column:
     def on(fn, *cols):
         return let_many({c: F.col(c) for c in cols}, fn)
 
@@ -206,8 +190,7 @@ def _feature_expr(name: str, catalogs) -> Column:
         return on(lambda graph, _aux: G.shed(graph, 20, dm=_aux["dm"]), GRAPH, "_aux")
     if name == "rdkit_fp":
         return on(lambda _aux: G.hashed_path_bits(_aux["paths"], 1, 7, 2048), "_aux")
-    keys, rules = catalogs[name]
-    return on(lambda _motifs: G.lookup_bits(_motifs, keys, rules), "_motifs")
+    raise ValueError(f"unknown feature {name}")
 
 
 def with_paths(df: DataFrame) -> DataFrame:
@@ -222,30 +205,21 @@ def compute_features(df: DataFrame, feature_set: str, catalog: DataFrame | None
 
     Calls can be chained.  The whole set is one projection over the prepared
     graph; a ``graph`` column or ``DFS8`` path counts already present (see
-    :func:`with_paths`) are reused rather than recomputed.  A catalog too
-    large for a constant lookup map falls back to the join form of
-    :func:`structural_keys`.
+    :func:`with_paths`) are reused rather than recomputed.  All structural
+    keys of the set come from one join with the catalog.
     """
     names = FEATURE_SETS[feature_set]
-    catalogs = {}
-    joined = []
-    for name in names:
-        if name in KEY_SETS:
-            if catalog is None:
-                raise ValueError(f"{name} needs a structural-key catalog")
-            compiled = _compiled_catalog(catalog, KEY_SETS[name])
-            if compiled is None:
-                joined.append(name)
-            else:
-                catalogs[name] = compiled
-    inline = [n for n in names if n not in joined]
+    key_sets = {name: KEY_SETS[name] for name in names if name in KEY_SETS}
+    if key_sets and catalog is None:
+        raise ValueError(f"{', '.join(key_sets)} need a structural-key catalog")
     shared_paths = "DFS8" in df.columns
-    out = _with_intermediates(with_graph(df.drop(*[n for n in names if n != "DFS8"])), inline)
-    out = out.select(*out.columns, *[_feature_expr(n, catalogs).alias(n) for n in inline
-                                     if n not in out.columns])
-    for name in joined:
-        out = _structural_keys_join(out, catalog.where(F.col("key_set") == KEY_SETS[name]), name, "mol_id")
-    out = out.drop("_aux", "_motifs")
+    base = with_graph(df.drop(*[n for n in names if n != "DFS8"]))
+    out = _with_intermediates(base, names)
+    out = out.select(*out.columns, *[_feature_expr(n).alias(n) for n in names
+                                     if n not in out.columns and n not in key_sets])
+    if key_sets:
+        out = _join_key_bits(out, catalog, key_sets)
+    out = out.select(*[c for c in base.columns if c not in names], *names)
     if shared_paths and "DFS8" not in names:
         out = out.drop("DFS8")
     return out if keep_graph else out.drop(GRAPH)
