@@ -1,10 +1,15 @@
 """Scoring documents by cross-entropy difference between two n-gram models.
 
-A target model and a background model share one vocabulary: the 127 most frequent UTF-8 bytes of the
-corpus and one token for all others.  Both are trigram models smoothed with their bigrams and
-unigrams, counted over all texts.  A document's score is the mean over its tokens of the loss under
-the background model minus the loss under the target model: above zero, the text is more like the
-target.
+A target model and a background model share one vocabulary: the most frequent words of the corpus, and
+one token for all others.  Both are word bigram models smoothed with their unigrams, counted over all
+texts.  A document's score is the mean over its words of the loss under the background model minus the
+loss under the target model: above zero, the text is more like the target.
+
+The table of bigrams grows with the corpus, so it is never gathered.  Each document's bigrams are
+shuffled by bigram, counted and scored where they meet, and summed by document.  Only bigrams of two
+of the ``FREQUENT`` commonest words, of which there is a fixed number, are counted apart and scored
+without a shuffle.  Any other bigram has a word beyond these, so it makes up less than one in
+``FREQUENT`` of all, and no task gets a hot key.
 """
 
 from __future__ import annotations
@@ -12,83 +17,125 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemfold.llm.text import slices
+from chemfold.llm.text import slices, stored, word_codes
+from chemfold.session import new_run_dir
 
-SIZE = 128  # tokens; a table of trigrams has SIZE ** 3 cells
+SIZE = 1 << 15  # tokens; 0 stands for all rarer words, and before a text's first word
+FREQUENT = 512
+STRENGTH = 5.0  # counts that the unigrams add to each bigram
 
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
+        words, n = np.unique(word_codes(batch["text"], lower=True)[0].view(np.int64), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": words, "n": n})
 
 
-def _trigrams(tokens: np.ndarray) -> np.ndarray:
-    """Cells of all trigrams; a text starts after two tokens 0."""
-    padded = np.concatenate([np.zeros(2, np.int32), tokens])
-    return (padded[:-2] * SIZE + padded[1:-1]) * SIZE + padded[2:]
+def _encode(words: np.ndarray):
+    """Turn texts into tokens, two bytes each; ``words`` lists the vocabulary by rank."""
+    order = np.argsort(words)
+    known = words[order]
 
-
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            total += np.bincount(_bytes(text.as_py()), minlength=256)
-    yield pa.RecordBatch.from_pydict({"byte": np.arange(256), "n": total})
-
-
-def _cell_counts(vocabulary: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SIZE ** 3), np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            for row, flag in enumerate((False, True)):
-                texts = batch["text"].filter(pa.compute.equal(batch["target"], flag)).to_pylist()
-                if texts:
-                    cells = np.concatenate([_trigrams(vocabulary[_bytes(t)]) for t in texts])
-                    total[row] += np.bincount(cells, minlength=SIZE ** 3)
-        seen = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_pydict({"cell": seen, "other": total[0, seen], "target": total[1, seen]})
-    return count
-
-
-def log_probabilities(counts: np.ndarray, strength: float = 5.0) -> np.ndarray:
-    """Log probability of each trigram's last token, smoothed by ``strength`` counts of the shorter model."""
-    trigrams = counts.reshape(SIZE, SIZE, SIZE).astype(np.float64)
-    p = np.full(SIZE, 1 / SIZE)
-    for n in (trigrams.sum((0, 1)), trigrams.sum(0), trigrams):
-        p = (n + strength * p) / (n.sum(-1, keepdims=True) + strength)
-    return np.log(p).ravel()
+            codes, starts = word_codes(batch["text"], lower=True)
+            tokens = np.zeros(len(codes), np.uint16)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, codes.view(np.int64)), len(known) - 1)
+                tokens = np.where(known[at] == codes.view(np.int64), order[at] + 1, 0).astype(np.uint16)
+            texts = [tokens[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "tokens"])
+    return encode
+
+
+def _bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, preceding token and token of every word in a batch."""
+    texts = [np.frombuffer(t, np.uint16) for t in batch["tokens"].to_pylist()]
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    tokens = np.concatenate([np.zeros(0, np.uint16), *texts]).astype(np.int64)
+    before = np.concatenate([np.zeros(1, np.int64), tokens])[:-1]
+    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
+    return rows, before, tokens
+
+
+def _bounded_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of frequent bigrams, then of words, then of preceding words, in one row of cells."""
+    total = np.zeros((2, FREQUENT ** 2 + 2 * SIZE), np.int64)
+    for batch in (part for whole in batches for part in slices(whole, "tokens")):
+        rows, before, tokens = _bigrams(batch)
+        often = np.maximum(before, tokens) < FREQUENT
+        marked = batch["target"].to_numpy(zero_copy_only=False)[rows].astype(bool)
+        for row, chosen in enumerate((slice(None), marked)):
+            a, b, c = before[chosen], tokens[chosen], often[chosen]
+            cells = np.concatenate([a[c] * FREQUENT + b[c], FREQUENT ** 2 + b, FREQUENT ** 2 + SIZE + a])
+            total[row] += np.bincount(cells, minlength=total.shape[1])
+    seen = np.flatnonzero(total[0])
+    yield pa.RecordBatch.from_pydict({"cell": seen, "n": total[0, seen], "n_target": total[1, seen]})
+
+
+def _rare_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, "tokens", 1 << 21)):
+        rows, before, tokens = _bigrams(batch)
+        rare = np.maximum(before, tokens) >= FREQUENT
+        keys, n = np.unique((rows[rare] * SIZE + before[rare]) * SIZE + tokens[rare], return_counts=True)
+        row = pa.array(keys // SIZE ** 2)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].take(row), pa.array((keys % SIZE ** 2).astype(np.int32)), pa.array(n.astype(np.int32)),
+             batch["target"].take(row)], ["doc_id", "bigram", "n", "target"])
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, score`` for every document; higher is more like the target.
 
     ``targets`` has the ``doc_id`` of the target's documents; the background is all documents.  Null
-    and empty texts have no tokens and score 0, and so does everything if there are no targets.  The
-    driver gathers one table of counts, at most ``SIZE ** 3`` rows whatever the corpus.
+    and empty texts have no words and score 0, and so does everything if the target has no words.  Rows
+    with the same ``doc_id`` are scored as one document.
     """
     spark = docs.sparkSession
+    root = new_run_dir(spark, "likeness")
     docs = docs.select("doc_id", "text")
-    common = docs.select("text").mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    ranked = [r.byte for r in common.orderBy(F.desc("n"), "byte").limit(SIZE - 1).collect()]
-    vocabulary = np.zeros(256, np.int32)
-    vocabulary[ranked] = np.arange(1, len(ranked) + 1)
-    marked = docs.join(targets.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
-    counts = (marked.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-              .mapInArrow(_cell_counts(vocabulary), "cell long, other long, target long")
-              .groupBy("cell").agg(F.sum("other").alias("other"), F.sum("target").alias("target")).toPandas())
-    table = np.zeros((2, SIZE ** 3))
-    table[0, counts["cell"]], table[1, counts["cell"]] = counts["other"] + counts["target"], counts["target"]
-    gain = log_probabilities(table[1]) - log_probabilities(table[0]) if table[1].any() else np.zeros(SIZE ** 3)
-    model = spark.sparkContext.broadcast((vocabulary, gain.astype(np.float32)))
-
-    @F.pandas_udf("n_tokens long, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        tokens, gains = model.value
-        found = [gains[_trigrams(tokens[_bytes(t)])] for t in texts]
-        return pd.DataFrame({"n_tokens": [len(g) for g in found], "score": [float(g.mean(dtype=float)) if len(g) else 0.0 for g in found]})
-
-    return docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
+    counted = docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    ranked = counted.orderBy(F.desc("n"), "word").limit(SIZE - 1).select("word").toPandas()["word"].to_numpy(np.int64)
+    marks = targets.select("doc_id", F.lit(True).alias("target")).distinct()
+    encoded = stored(docs.mapInArrow(_encode(ranked), docs.select("doc_id", F.lit(b"").alias("tokens")).schema)
+                     .join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False))), f"{root}/encoded")
+
+    cells = (encoded.mapInArrow(_bounded_counts, "cell long, n long, n_target long")
+             .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
+    table = np.zeros((2, FREQUENT ** 2 + 2 * SIZE))
+    table[:, cells["cell"]] = cells["n"], cells["n_target"]
+    frequent, words, before = np.split(table, [FREQUENT ** 2, FREQUENT ** 2 + SIZE], axis=1)
+    prior = STRENGTH * (words + 1) / (words.sum(1, keepdims=True) + SIZE)
+    context = np.log((before[0] + STRENGTH) / (before[1] + STRENGTH))
+    seen = frequent + np.tile(prior[:, :FREQUENT], FREQUENT)
+    model = spark.sparkContext.broadcast((context, np.log(seen[1] / seen[0])))
+
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_context, of_pair = model.value
+        for batch in (part for whole in batches for part in slices(whole, "tokens")):
+            rows, a, b = _bigrams(batch)
+            often = np.maximum(a, b) < FREQUENT
+            gain = of_context[a]
+            gain[often] += of_pair[a[often] * FREQUENT + b[often]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.bincount(rows, minlength=batch.num_rows)),
+                 pa.array(np.bincount(rows, gain, batch.num_rows).astype(float))], ["doc_id", "n_tokens", "gain"])
+
+    columns = encoded.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("gain")).schema
+    parts = encoded.mapInArrow(score_frequent, columns)
+    if words[1].any():
+        rare = encoded.mapInArrow(_rare_bigrams, encoded.select("doc_id", F.lit(0).alias("bigram"), F.lit(0).alias("n"), "target").schema)
+        same = Window.partitionBy("bigram")
+        rare = rare.select("doc_id", "bigram", "n", F.sum("n").over(same).alias("n_all"),
+                           F.sum(F.when(F.col("target"), F.col("n")).otherwise(0)).over(same).alias("n_target"))
+        priors = spark.createDataFrame(list(zip(range(SIZE), *prior.tolist())), "word int, of_all double, of_target double")
+        gain = F.col("n") * F.log((F.col("n_target") + F.col("of_target")) / (F.col("n_all") + F.col("of_all")))
+        parts = parts.unionByName(rare.withColumn("word", F.col("bigram") % SIZE).join(F.broadcast(priors), "word")
+                                  .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), gain.alias("gain")))
+    total = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
+    scored = (F.col("n_tokens") > 0) & F.lit(bool(words[1].any()))
+    return total.select("doc_id", "n_tokens", F.when(scored, F.col("gain") / F.col("n_tokens")).otherwise(0.0).alias("score"))
