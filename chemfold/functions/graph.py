@@ -507,14 +507,14 @@ def motif_counts(g: Column, elements: Column, dfs8: Column) -> Column:
 # ------------------------------------------------------ structure identity ----
 
 def structure_hash(g: Column, dm: Column | None = None) -> Column:
-    """A canonical hash of the heavy-atom graph with elements, charges and bond orders.
+    """A hash of the heavy-atom graph with elements, charges and bond orders.
 
     Each atom starts from its element, charge, degree and sorted list of
     distances to all other atoms, and colours are refined by neighbour hashing
     until their number stops growing.  The hash covers the sorted atom colours
     and the sorted coloured bonds, so atom numbering and bond order in the file
-    do not matter; graphs that the refinement cannot tell apart (highly
-    symmetric, non-molecular cases) would share a hash.
+    do not matter.  Equal structures always share a hash; a few different ones,
+    such as some fused ring systems, share one too.
     """
     nbr, heavy = g["nbr"], g["heavy"]
 

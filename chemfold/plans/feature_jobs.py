@@ -96,7 +96,7 @@ def tox_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_structures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compounds under different ids that share one structure, grouped by structure.
 
-    Groups are found by aggregating on the stored structure hash and joined
+    Groups are found by aggregating on the stored structure id and joined
     back, so a structure shared by a large share of compounds is combined
     map-side rather than sorted in one window partition.
     """

@@ -26,6 +26,7 @@ from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
 from chemfold.operators.export import PRESETS, record_rows
 from chemfold.operators.features import compute_features, with_paths
 from chemfold.operators.merge import index_assays, merge_assays
+from chemfold.operators.structures import identify_structures
 from chemfold.operators.vocabulary import build_vocabulary, clean_features
 from chemfold.sources import publish
 from chemfold.sources.sdf import shard_of, shard_records
@@ -200,16 +201,13 @@ class Release:
             num_partitions=self.num_partitions)
 
     def structures(self) -> DataFrame:
-        """Stage ``structures``: ``mol_id, record_no, structure`` (canonical structure hash) per valid compound.
+        """Stage ``structures``: ``mol_id, record_no, structure`` of every valid compound.
 
-        Hashing refines atom colours over the whole graph, so it is stored once
-        and read by the duplicate-structure and fold-leakage reports.
+        Compounds with the same ``structure`` have the same heavy-atom graph.  The duplicate-structure
+        and fold-leakage reports read it.
         """
-        from chemfold.functions.exprs import let
-        from chemfold.functions.graph import structure_hash
-        return self.stage("structures", lambda: self.valid_graphs().select(
-            "mol_id", "record_no", let(F.col("graph"), lambda g: structure_hash(g)).alias("structure")),
-            num_partitions=self.num_partitions)
+        return self.stage("structures", lambda: identify_structures(self.valid_graphs()),
+                          num_partitions=self.num_partitions)
 
     def merged(self) -> DataFrame:
         """Stage ``merged_data``: valid compounds with their label vectors."""

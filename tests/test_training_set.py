@@ -1,13 +1,15 @@
 """Merge, assay index, folds, structural keys and structure duplicates."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from chemfold.functions import graph as G
-from chemfold.functions.exprs import let
+from chemfold.functions.isomorphism import same_graph
 from chemfold.operators import features as FT
 from chemfold.operators.folds import assign_folds
 from chemfold.operators.merge import index_assays, merge_assays, union_sources
+from chemfold.operators.structures import identify_structures
 from tests import brute
 
 SCHEMA = ("mol_id string, atoms array<struct<idx:int,element:string,charge:int>>, "
@@ -73,18 +75,43 @@ MOLS = [
 ]
 
 
-def test_structure_hash_matches_exact_isomorphism(spark):
-    df = spark.createDataFrame([(k, *brute.molecule(a, b)) for k, a, b in MOLS], SCHEMA)
-    hashes = {r.mol_id: r.h for r in FT.with_graph(df).select(
-        "mol_id", let(F.col("graph"), lambda g: G.structure_hash(g)).alias("h")).collect()}
-    graphs = {}
-    for k, a, b in MOLS:
-        atoms, bonds = brute.molecule(a, b)
-        els, adj = brute.heavy_graph(atoms, bonds)
-        arom = brute.aromatic_bonds(els, adj)
-        for (x, y) in arom:
-            adj[x][y] = adj[y][x] = 4
-        graphs[k] = (els, {i: 0 for i in els}, adj)
+# Two hydrocarbons of fused rings that differ in their ring sizes only.
+FUSED = [("fused1", "C " * 10, [(a, b, 1) for a, b in ((0, 1), (0, 4), (1, 2), (1, 7), (2, 3), (3, 4), (4, 5), (5, 6), (5, 9), (6, 7), (7, 8), (8, 9))]),
+         ("fused2", "C " * 10, [(a, b, 1) for a, b in ((0, 1), (0, 5), (1, 2), (1, 8), (2, 3), (3, 4), (4, 5), (4, 9), (5, 6), (6, 7), (7, 8), (8, 9))])]
+
+
+def plain_graph(atoms, bonds):
+    els, adj = brute.heavy_graph(atoms, bonds)
+    for x, y in brute.aromatic_bonds(els, adj):
+        adj[x][y] = adj[y][x] = 4
+    return els, {i: 0 for i in els}, adj
+
+
+def test_structures_match_exact_isomorphism(spark):
+    drawn = [(k, *brute.molecule(a, b)) for k, a, b in MOLS + FUSED]
+    rng = random.Random(5)
+    for k, atoms, bonds in drawn[-2:]:
+        for i in range(3):
+            drawn.append((f"{k} again {i}", *brute.renumber(atoms, bonds, rng.sample(range(10), 10))))
+    df = FT.with_graph(spark.createDataFrame(drawn, SCHEMA)).withColumn("record_no", F.monotonically_increasing_id())
+    found = {r.mol_id: r.structure for r in identify_structures(df.checkpoint()).collect()}
+    graphs = {k: plain_graph(*x) for k, *x in drawn}
+    assert found.keys() == graphs.keys() and found["fused1"] != found["fused2"]
     for x in graphs:
         for y in graphs:
-            assert (hashes[x] == hashes[y]) == brute.isomorphic(graphs[x], graphs[y]), (x, y)
+            assert (found[x] == found[y]) == brute.isomorphic(graphs[x], graphs[y]), (x, y)
+    assert identify_structures(df.where("false")).count() == 0
+
+
+def test_same_graph_agrees_with_backtracking_on_random_rings():
+    rng = random.Random(1)
+    graphs = []
+    for _ in range(60):
+        near = {i: {} for i in range(8)}
+        for a, b in [(i, (i + 1) % 8) for i in range(8)] + [rng.sample(range(8), 2) for _ in range(2)]:
+            near[a][b] = near[b][a] = 1
+        order = rng.sample(range(8), 8)
+        graphs.append({order[a]: {order[b]: o for b, o in x.items()} for a, x in near.items()})
+    els, charges = dict.fromkeys(range(8), "C"), dict.fromkeys(range(8), 0)
+    same = [(same_graph((els, a), (els, b)), brute.isomorphic((els, charges, a), (els, charges, b))) for a in graphs for b in graphs]
+    assert all(x == y for x, y in same) and len(set(same)) == 2
