@@ -116,14 +116,25 @@ def _distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.distinct_activities(read_table(spark, source_dir, "activities"))
 
 
+def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Converted values, one row per activity_id.
+
+    Copies are removed after the text columns are gone: rows of fixed width are grouped by a hash
+    aggregate, without sorting.
+    """
+    norm = ops.normalize_activities(read_table(spark, source_dir, "activities"))
+    return ops.distinct_activities(norm.select("activity_id", "assay_id", "value_nm", "p_activity"))
+
+
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.label_activities(ops.normalize_activities(_distinct(spark, source_dir)))
+    """Labels of decidable measurements, one row per activity_id; see :func:`_normalized`."""
+    labelled = ops.label_activities(ops.normalize_activities(read_table(spark, source_dir, "activities")))
+    return ops.distinct_activities(labelled.select("activity_id", "assay_id", "molregno", "label"))
 
 
 def normalize_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each measurement in nM and on the p_activity scale."""
-    return ops.normalize_activities(_distinct(spark, source_dir)).select(
-        "activity_id", "value_nm", "p_activity")
+    return _normalized(spark, source_dir).select("activity_id", "value_nm", "p_activity")
 
 
 def label_activities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,8 +178,7 @@ def comment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assay_potency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw assay: measurements, valued measurements and the p_activity range."""
-    norm = ops.normalize_activities(_distinct(spark, source_dir))
-    return (norm.groupBy("assay_id")
+    return (_normalized(spark, source_dir).groupBy("assay_id")
             .agg(F.count(F.lit(1)).alias("n_measurements"),
                  F.count("p_activity").alias("n_valued"),
                  F.min("p_activity").alias("min_p"), F.max("p_activity").alias("max_p"),

@@ -228,20 +228,21 @@ class Release:
         computed a second time.
         """
         def build() -> DataFrame:
-            labelled = self.merged().select("dataset", "mol_id", "record_no", "labels")
+            labelled = self.merged()
             stored = self.valid_graphs().select("record_no", "graph", "DFS8")
             return labelled.join(stored, on="record_no").select(
-                "dataset", "mol_id", "record_no", "labels", "graph", "DFS8")
+                "dataset", "mol_id", "record_no", "labels", "atoms", "bonds", "graph", "DFS8")
         return self.stage("graphs", build, num_partitions=self.num_partitions)
 
     def features_semisparse(self) -> DataFrame:
         """Stage ``features_semisparse``: CATS2D, SHED, PubChem, maccs_fp and rdkit_fp."""
         return self.stage("features_semisparse", lambda: compute_features(
-            self.graphs(), "semisparse", self.table("key_catalog")))
+            self.graphs().drop("atoms", "bonds"), "semisparse", self.table("key_catalog")))
 
     def features_sparse(self) -> DataFrame:
         """Stage ``features_sparse``: ECFC4, ECFC6 and DFS8 count maps."""
-        return self.stage("features_sparse", lambda: compute_features(self.graphs(), "sparse"))
+        return self.stage("features_sparse", lambda: compute_features(
+            self.graphs().drop("atoms", "bonds"), "sparse"))
 
     def features_tox_partial(self) -> DataFrame:
         """Stage ``features_tox_morgan_partial``: merged compounds with tox_fp, read by the Morgan step."""

@@ -126,3 +126,9 @@ def test_quantiles_within_rank_bound(spark, sf001):
             target = math.ceil(q * len(vs))
             ranks = [i + 1 for i, v in enumerate(vs) if abs(v - est) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(vs))
+
+
+@pytest.mark.parametrize("report", ["label_activities", "resolve_replicates", "filter_assays"])
+def test_copies_are_removed_without_sorting(spark, sf001, report):
+    plan = getattr(reports, report)(spark, sf001)._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

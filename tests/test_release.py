@@ -36,7 +36,7 @@ def test_joined_graphs_equal_prepared_graphs(spark, sf001, scratch):
     from chemfold.operators.features import with_paths
     release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
     joined = release.graphs()
-    prepared = with_paths(release.merged()).drop("atoms", "bonds")
+    prepared = with_paths(release.merged())
     assert joined.columns == prepared.columns
 
     def canon(df):
@@ -49,6 +49,14 @@ def test_joined_graphs_equal_prepared_graphs(spark, sf001, scratch):
     assert canon(prepared).exceptAll(canon(joined)).count() == 0
 
 
+def test_tox_stage_carries_the_compounds_unchanged(spark, sf001, scratch):
+    release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
+    merged, tox = release.merged(), release.features_tox_partial()
+    kept = tox.select(merged.columns)
+    assert "tox_fp" in tox.columns and kept.count() == merged.count() > 0
+    assert kept.exceptAll(merged).count() == 0
+
+
 def test_published_copies_equal_the_run(spark, sf001, scratch):
     run = dict(run_dir=scratch + "/run", num_partitions=8, min_compounds=20, resume=True)
     first = Release(spark, sf001, **run)
