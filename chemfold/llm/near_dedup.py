@@ -32,7 +32,7 @@ HASHES = BANDS * ROWS
 PARTS = 8192  # of the hash space, one sample from each
 SKETCH_WORDS = 32
 SKETCH_BITS = 64 * SKETCH_WORDS
-ERRORS = 4  # standard errors by which sketches may differ more than expected
+ERRORS = 6  # standard errors by which sketches may differ more than expected
 LEADERS = 4  # orders in which documents are picked as leaders
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
@@ -84,15 +84,20 @@ def similar_sketches(a: Column, b: Column, similarity: float) -> Column:
 
     The sets' sizes give the size of their union at that similarity, and it the number of samples they
     share.  The limit lies ``ERRORS`` standard errors of sampling and folding above the expected bits.
+    How many parts the union occupies varies too.  In small sets few samples are lost, in steps of whole
+    bits, so the standard error counts as two bits at least.
     """
     union = (a["n_shingles"] + b["n_shingles"]) / (1 + similarity)
     parts = PARTS * (1 - F.exp(-union / PARTS))
     apart = F.greatest(a["n_samples"] + b["n_samples"] - 2 * similarity * parts, F.lit(0.0))
-    sampling = 4 * parts * similarity * (1 - similarity) * F.greatest(1 - parts / union, F.lit(0.0))
+    load = union / PARTS
+    occupied = PARTS * (F.exp(-load) - (1 + load) * F.exp(-2 * load))
+    sampling = (4 * parts * similarity * (1 - similarity) * F.greatest(1 - parts / union, F.lit(0.0))
+                + 4 * similarity ** 2 * F.greatest(occupied, F.lit(0.0)))
     fill = apart / SKETCH_BITS
     left = F.exp(-4 * fill)
     folding = SKETCH_BITS * ((1 - left) / 4 - fill * left)
-    limit = SKETCH_BITS / 2 * (1 - F.exp(-2 * fill)) + ERRORS * F.sqrt(F.greatest(folding + left * sampling, F.lit(1.0)))
+    limit = SKETCH_BITS / 2 * (1 - F.exp(-2 * fill)) + ERRORS * F.sqrt(F.greatest(folding + left * sampling, F.lit(4.0)))
     return sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= limit
 
 

@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,19 @@ def test_near_duplicates(docs):
     assert got == plain.near_duplicates(pairs(docs))
 
 
+def test_sketches_keep_pairs_at_the_limit(spark):
+    """Sets that are exactly 0.8 similar pass, whatever their size."""
+    rng, rows = np.random.default_rng(5), []
+    for union in [50] * 1500 + [100] * 1500 + [200] * 1500 + [400] * 1000 + [1000] * 500:
+        values = rng.integers(0, 1 << 64, union, dtype=np.uint64)
+        pair = [np.sort(values[union // 10:]), np.sort(values[:-union // 10])]
+        rows.append([union, *((len(v), n, sketch.tolist()) for v in pair for n, sketch in [near_dedup.odd_sketch(v)])])
+    about = "struct<n_shingles: long, n_samples: long, sketch: array<long>>"
+    pairs_at_limit = spark.createDataFrame(rows, f"size long, a {about}, b {about}")
+    lost = pairs_at_limit.where(~near_dedup.similar_sketches(F.col("a"), F.col("b"), 0.8))
+    assert [r.size for r in lost.select("size").collect()] == []
+
+
 def test_mix(docs):
     got = mixing.mix_sources(docs).collect()
     sizes, taken, most, source = defaultdict(int), defaultdict(int), defaultdict(int), {r.doc_id: r.source for r in docs.collect()}
