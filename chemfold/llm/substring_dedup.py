@@ -2,8 +2,9 @@
 
 Seeds are winnowed anchors: of the short word runs inside every window of ``LENGTH`` words, the one
 with the smallest code.  Equal windows have equal anchors, so documents are joined on anchors.  An
-anchor's seed carries a tag for each of its windows, that is for each way to extend the anchor left
-and right to the full length; seeds whose tags agree match over that window.  Matching windows that
+anchor's seed carries the 64-bit code of each of its windows, that is of each way to extend the anchor
+left and right to the full length; seeds match over the windows whose codes agree.  The anchor only
+brings them together, so half of its code is enough for that.  Matching windows that
 follow each other form a maximal repeat, and all words it covers are removed.
 """
 
@@ -27,11 +28,11 @@ COMMON = 0.01  # an anchor in more of the documents than this is common
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Anchors of a batch: code, text number, first window and windows of each, and all tags."""
+    """Anchors of a batch: code, text number, first window and windows of each, and all windows' codes."""
     codes, starts = word_codes(texts)
     nothing = np.zeros(0, np.int64)
     if len(codes) < LENGTH:
-        return nothing.astype(np.uint64), nothing, nothing, nothing, nothing.astype(np.uint32)
+        return nothing.astype(np.uint64), nothing, nothing, nothing, nothing.astype(np.uint64)
     low = run_codes(codes, ANCHOR)
     low = (low & ~PLACE) | (np.arange(len(low), dtype=np.uint64) & PLACE)
     width, n = 1, LENGTH - ANCHOR + 1
@@ -45,8 +46,8 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, ...]:
     new = np.ones(len(window), bool)
     new[1:] = (low[1:] != low[:-1]) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(new)
-    tags = (run_codes(codes, LENGTH)[window] >> np.uint64(32)).astype(np.uint32)
-    return low[first] & ~PLACE, owner[first], window[first] - starts[owner[first]], np.diff(np.append(first, len(window))), tags
+    return (low[first] & ~PLACE, owner[first], window[first] - starts[owner[first]], np.diff(np.append(first, len(window))),
+            run_codes(codes, LENGTH)[window])
 
 
 def _common_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,18 +63,13 @@ def _common_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pydict({"anchor": found[often].view(np.int64), "n": times[often]})
 
 
-def _windows(anchor: np.ndarray, n: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """One code for each window of the given seeds."""
-    return mix(np.repeat(anchor, n) + tags)
-
-
 def _first_holders(common):
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows at common anchors: in how many documents of a batch, and the smallest id."""
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            anchor, owner, _, n, tags = _seeds(batch["text"])
+            anchor, owner, _, n, windows = _seeds(batch["text"])
             kept = np.isin(anchor, common.value)
-            window = _windows(anchor[kept], n[kept], tags[np.repeat(kept, n)])
+            window = windows[np.repeat(kept, n)]
             doc = batch["doc_id"].to_numpy()[np.repeat(owner[kept], n[kept])]
             order = np.lexsort((doc, window))
             found, first, times = np.unique(window[order], return_index=True, return_counts=True)
@@ -90,17 +86,17 @@ def _spread_seeds(common, passages):
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, first = passages.value
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            anchor, owner, start, n, tags = _seeds(batch["text"])
+            anchor, owner, start, n, windows = _seeds(batch["text"])
             doc = batch["doc_id"].to_numpy()
             split = np.isin(anchor, common.value)
             each = np.repeat(np.flatnonzero(split), n[split])
-            window = _windows(anchor[split], n[split], tags[np.repeat(split, n)])
+            window = windows[np.repeat(split, n)]
             at = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(n[split]) - n[split], n[split])
             place = np.minimum(np.searchsorted(known, window), max(len(known) - 1, 0))
             common_window = known[place] == window if len(known) else np.zeros(len(window), bool)
             alone = ~common_window
-            yield _seed_rows(window[alone], doc[owner[each[alone]]], at[alone], np.ones(int(alone.sum()), np.int64), tags[np.repeat(split, n)][alone])
-            yield _seed_rows(anchor[~split], doc[owner[~split]], start[~split], n[~split], tags[np.repeat(~split, n)])
+            yield _seed_rows(window[alone], doc[owner[each[alone]]], at[alone], np.ones(int(alone.sum()), np.int64), window[alone])
+            yield _seed_rows(anchor[~split], doc[owner[~split]], start[~split], n[~split], windows[np.repeat(~split, n)])
             if common_window.any():
                 owners, at, doc_of = owner[each[common_window]], at[common_window], doc[owner[each[common_window]]]
                 later = doc_of > first[place[common_window]]
@@ -110,16 +106,16 @@ def _spread_seeds(common, passages):
                 begin = np.flatnonzero(new)
                 size = np.diff(np.append(begin, len(at))) + LENGTH - 1
                 yield _seed_rows(mix(doc_of[begin].view(np.uint64) + at[begin].astype(np.uint64)), doc_of[begin], (at[begin] << 32) | size,
-                                 np.zeros(len(begin), np.int64), np.zeros(0, np.uint32))
+                                 np.zeros(len(begin), np.int64), np.zeros(0, np.uint64))
     return seeds
 
 
-def _seed_rows(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-    ends = np.concatenate([[0], np.cumsum(n) * 4]).astype(np.int32)
+def _seed_rows(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(n) * 8]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int64)),
-         pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(tags))])],
-        ["anchor", "doc_id", "start", "tags"])
+        [pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(doc), pa.array(start.astype(np.int64)),
+         pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(windows))])],
+        ["anchor", "doc_id", "start", "windows"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +124,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    ready = pa.compute.equal(pa.compute.binary_length(table["tags"]), 0)
+    ready = pa.compute.equal(pa.compute.binary_length(table["windows"]), 0)
     yield from table.filter(ready).select(["doc_id", "start"]).rename_columns(["doc_id", "span"]).to_batches()
     table = table.filter(pa.compute.invert(ready))
     anchor, doc, start = (table[c].to_numpy() for c in ("anchor", "doc_id", "start"))
@@ -139,13 +135,11 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     joined = np.flatnonzero(joined)
     if not len(joined):
         return
-    tags = table["tags"].take(pa.array(joined)).combine_chunks()
-    tags = tags if isinstance(tags, pa.Array) else tags.chunk(0)
-    n = pa.compute.binary_length(tags).to_numpy() // 4
-    tags = np.frombuffer(b"".join(tags.to_pylist()), np.uint32)
+    windows = table["windows"].take(pa.array(joined))
+    n = pa.compute.binary_length(windows).to_numpy() // 8
+    window = np.frombuffer(b"".join(windows.to_pylist()), np.uint64)
     seed = np.repeat(joined, n)
     at = start[seed] + np.arange(len(seed)) - np.repeat(np.cumsum(n) - n, n)
-    window = mix(anchor[seed].view(np.uint64) + tags)
     order = np.lexsort((doc[seed], window))
     sorted_window, sorted_doc = window[order], doc[seed][order]
     new = np.ones(len(order), bool)
@@ -203,7 +197,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  .select("window", "first").toPandas().to_numpy(np.int64).reshape(-1, 2).T)
     order = np.argsort(known[0].view(np.uint64))
     passages = spark.sparkContext.broadcast((known[0].view(np.uint64)[order], known[1][order]))
-    seeds = docs.mapInArrow(_spread_seeds(common, passages), "anchor long, doc_id long, start long, tags binary")
+    seeds = docs.mapInArrow(_spread_seeds(common, passages), "anchor int, doc_id long, start long, windows binary")
     spans = seeds.repartition("anchor").mapInArrow(_extend, "doc_id long, span long")
     spans = stored(spans, f"{new_run_dir(spark, 'repeats')}/spans").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return docs.join(spans, "doc_id", "left").select("doc_id", _cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
