@@ -19,7 +19,7 @@ from chemfold.llm.text import stored
 from chemfold.session import new_run_dir
 
 TABLES, PROBES = 16, 7
-SLICE = 8192  # vectors of a bucket that one task compares at a time
+SLICE = 8192  # vectors, and queries, of a bucket that one task compares at a time
 GROUP = 16  # neighbouring buckets that are handled together
 
 
@@ -117,15 +117,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     longest = 0.0 if not squares[1] or squares[0] > 0.999 * squares[1] else squares[1] ** 0.5
 
     index = stored(nodes.select("node", "vector", F.explode(_buckets(longest, TABLES, 1)("vector")).alias("bucket")), f"{root}/index")
-    # One row per bucket at most: TABLES times twice the padded length.
-    parts = F.broadcast(index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("parts")))
-    index = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    queries = (nodes.where("asks").select(F.col("node").alias("query"), "vector", F.explode(_buckets(longest, TABLES, PROBES)("vector")).alias("bucket"))
-               .join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    asking = stored(nodes.where("asks").select(F.col("node").alias("query"), "vector", _buckets(longest, TABLES, PROBES)("vector").alias("buckets")),
+                    f"{root}/queries")
+    queries = asking.select("query", "vector", F.explode("buckets").alias("bucket"))
+    # One row per bucket at most: TABLES times twice the padded length.  Every part of a bucket's queries meets every part of its vectors.
+    count = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias(name))
+    parts = F.broadcast(count(index, "parts").join(count(queries, "query_parts"), "bucket"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    index = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("query_part", each("query_parts"))
+    queries = queries.join(parts, "bucket").withColumn("query_part", F.pmod(F.xxhash64("query"), F.col("query_parts"))).withColumn("part", each("parts"))
     keep = k + 1  # the query itself is among what it finds
-    near = [F.floor(F.col("bucket") / GROUP).alias("group"), "part"]
-    found = (queries.select("bucket", "part", "query", "vector").groupBy(*near)
-             .cogroup(index.select("bucket", "part", "node", "vector").groupBy(*near))
+    near = [F.floor(F.col("bucket") / GROUP).alias("group"), "part", "query_part"]
+    found = (queries.select("bucket", "part", "query_part", "query", "vector").groupBy(*near)
+             .cogroup(index.select("bucket", "part", "query_part", "node", "vector").groupBy(*near))
              .applyInPandas(_compare(keep + 4), "query long, found long, score double"))
     best = found.groupBy("query", "found").agg(F.max("score").alias("score"))
     best = smallest(best, ["query"], [F.desc("score"), F.col("found")], keep + 4, F.col("found")).select("query", "found")
