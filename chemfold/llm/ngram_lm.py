@@ -1,12 +1,13 @@
 """Scoring documents by cross-entropy difference between two n-gram models.
 
-A target model and a background model share one vocabulary: the most frequent words of the corpus, and
-one token for all others.  Both are word bigram models smoothed with their unigrams, counted over all
+A target model and a background model share one vocabulary, all words of the corpus.  Both are word bigram models smoothed with their unigrams, counted over all
 texts.  A document's score is the mean over its words of the loss under the background model minus the
 loss under the target model: above zero, the text is more like the target.
 
-The table of bigrams grows with the corpus, so it is never gathered.  Each document's bigrams are
-shuffled by bigram, counted and scored where they meet, and summed by document.  Only bigrams of two
+The tables of words and bigrams grow with the corpus, so they are never gathered.  Only the counts of the
+most frequent words are known to all tasks.  Each document's bigrams are shuffled, counted and scored
+where they meet, and summed by document: those that end in a rarer word by that word, so that it is
+counted there too, and all others by bigram.  Only bigrams of two
 of the ``FREQUENT`` commonest words, of which there is a fixed number, are counted apart and scored
 without a shuffle.  Any other bigram has a word beyond these, so it makes up less than one in
 ``FREQUENT`` of all, and no task gets a hot key.
@@ -21,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemfold.llm.text import slices, stored, word_codes
+from chemfold.llm.text import mix, slices, stored, word_codes
 from chemfold.session import new_run_dir
 
-SIZE = 1 << 15  # tokens; 0 stands for all rarer words, and before a text's first word
+SIZE = 1 << 15  # tokens; 0 stands before a text's first word
+RARE = SIZE - 1  # the token of words that aren't listed, which go by their codes
 FREQUENT = 512
 STRENGTH = 5.0  # counts that the unigrams add to each bigram
 
@@ -36,19 +38,21 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(words: np.ndarray):
-    """Turn texts into tokens, two bytes each; ``words`` lists the vocabulary by rank."""
+    """Turn texts into tokens, two bytes each, and codes of rare words; ``words`` lists the others by rank."""
     order = np.argsort(words)
     known = words[order]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             codes, starts = word_codes(batch["text"], lower=True)
-            tokens = np.zeros(len(codes), np.uint16)
+            tokens = np.full(len(codes), RARE, np.uint16)
             if len(known):
                 at = np.minimum(np.searchsorted(known, codes.view(np.int64)), len(known) - 1)
-                tokens = np.where(known[at] == codes.view(np.int64), order[at] + 1, 0).astype(np.uint16)
+                tokens = np.where(known[at] == codes.view(np.int64), order[at] + 1, RARE).astype(np.uint16)
             texts = [tokens[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "tokens"])
+            rare = [codes[a:b][tokens[a:b] == RARE].tobytes() for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), pa.array(rare, pa.binary())],
+                                             ["doc_id", "tokens", "rare"])
     return encode
 
 
@@ -78,14 +82,34 @@ def _bounded_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _rare_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bigrams with a word beyond the frequent ones, and rare words before another word, by document.
+
+    ``key`` and ``item`` tell them apart.  Where the last word is rare, it is the key and the word before
+    it the item; else the bigram is the key and its last token the item.  Preceding words have item -1.
+    """
     for batch in (part for whole in batches for part in slices(whole, "tokens", 1 << 21)):
         rows, before, tokens = _bigrams(batch)
-        rare = np.maximum(before, tokens) >= FREQUENT
-        keys, n = np.unique((rows[rare] * SIZE + before[rare]) * SIZE + tokens[rare], return_counts=True)
-        row = pa.array(keys // SIZE ** 2)
+        codes = tokens.astype(np.uint64)
+        codes[tokens == RARE] = np.frombuffer(b"".join(batch["rare"].to_pylist()), np.uint64)
+        last = np.concatenate([np.zeros(1, np.uint64), codes])[:-1]
+        last[before == 0] = 0
+        counted, ahead = np.maximum(before, tokens) >= FREQUENT, before == RARE
+        rare = tokens == RARE
+        hashed = mix(~last)  # never as small as a token
+        key = np.where(rare, codes, mix(hashed + codes))
+        item = np.where(rare, hashed, codes)
+        row = np.concatenate([rows[counted], rows[ahead]])
+        key = np.concatenate([key[counted], hashed[ahead]]).view(np.int64)
+        item = np.concatenate([item[counted].view(np.int64), np.full(int(ahead.sum()), -1)])
+        order = np.lexsort((item, key, row))
+        row, key, item = row[order], key[order], item[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1]) | (item[1:] != item[:-1])
+        first = np.flatnonzero(new)
+        of = pa.array(row[first])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(row), pa.array((keys % SIZE ** 2).astype(np.int32)), pa.array(n.astype(np.int32)),
-             batch["target"].take(row)], ["doc_id", "bigram", "n", "target"])
+            [batch["doc_id"].take(of), pa.array(key[first]), pa.array(item[first]),
+             pa.array(np.diff(np.append(first, len(row))).astype(np.int32)), batch["target"].take(of)], ["doc_id", "key", "item", "n", "target"])
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -98,10 +122,11 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     root = new_run_dir(spark, "likeness")
     docs = docs.select("doc_id", "text")
-    counted = docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ranked = counted.orderBy(F.desc("n"), "word").limit(SIZE - 1).select("word").toPandas()["word"].to_numpy(np.int64)
+    counted = stored(docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), f"{root}/words")
+    n_words = counted.count()
+    ranked = counted.orderBy(F.desc("n"), "word").limit(RARE - 1).select("word").toPandas()["word"].to_numpy(np.int64)
     marks = targets.select("doc_id", F.lit(True).alias("target")).distinct()
-    encoded = stored(docs.mapInArrow(_encode(ranked), docs.select("doc_id", F.lit(b"").alias("tokens")).schema)
+    encoded = stored(docs.mapInArrow(_encode(ranked), docs.select("doc_id", F.lit(b"").alias("tokens"), F.lit(b"").alias("rare")).schema)
                      .join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False))), f"{root}/encoded")
 
     cells = (encoded.mapInArrow(_bounded_counts, "cell long, n long, n_target long")
@@ -109,8 +134,10 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     table = np.zeros((2, FREQUENT ** 2 + 2 * SIZE))
     table[:, cells["cell"]] = cells["n"], cells["n_target"]
     frequent, words, before = np.split(table, [FREQUENT ** 2, FREQUENT ** 2 + SIZE], axis=1)
-    prior = STRENGTH * (words + 1) / (words.sum(1, keepdims=True) + SIZE)
+    total = words.sum(1, keepdims=True) + max(n_words, 1)
+    prior = STRENGTH * (words + 1) / total
     context = np.log((before[0] + STRENGTH) / (before[1] + STRENGTH))
+    context[RARE] = 0  # these are scored by word
     seen = frequent + np.tile(prior[:, :FREQUENT], FREQUENT)
     model = spark.sparkContext.broadcast((context, np.log(seen[1] / seen[0])))
 
@@ -128,14 +155,20 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     columns = encoded.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("gain")).schema
     parts = encoded.mapInArrow(score_frequent, columns)
     if words[1].any():
-        rare = encoded.mapInArrow(_rare_bigrams, encoded.select("doc_id", F.lit(0).alias("bigram"), F.lit(0).alias("n"), "target").schema)
-        same = Window.partitionBy("bigram")
-        rare = rare.select("doc_id", "bigram", "n", F.sum("n").over(same).alias("n_all"),
-                           F.sum(F.when(F.col("target"), F.col("n")).otherwise(0)).over(same).alias("n_target"))
-        priors = spark.createDataFrame(list(zip(range(SIZE), *prior.tolist())), "word int, of_all double, of_target double")
-        gain = F.col("n") * F.log((F.col("n_target") + F.col("of_target")) / (F.col("n_all") + F.col("of_all")))
-        parts = parts.unionByName(rare.withColumn("word", F.col("bigram") % SIZE).join(F.broadcast(priors), "word")
+        rare = encoded.mapInArrow(_rare_bigrams, encoded.select("doc_id", F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("item"),
+                                                                F.lit(0).alias("n"), "target").schema)
+        n_target = F.when(F.col("target"), F.col("n")).otherwise(0)
+        word, same = Window.partitionBy("key"), Window.partitionBy("key", "item")
+        rare = (rare.repartition("key").sortWithinPartitions("key", "item")
+                .select("doc_id", "item", "n", F.sum("n").over(word).alias("word_all"), F.sum(n_target).over(word).alias("word_target"),
+                        F.sum("n").over(same).alias("n_all"), F.sum(n_target).over(same).alias("n_target")))
+        priors = spark.createDataFrame(list(zip(range(RARE), *prior[:, :RARE].tolist())), "item long, of_all double, of_target double")
+        of_all, of_target = (F.coalesce(listed, STRENGTH * (F.col(n) + 1) / float(size))
+                             for listed, n, size in zip(("of_all", "of_target"), ("word_all", "word_target"), total[:, 0]))
+        gain = F.col("n") * F.when(F.col("item") == -1, F.log((F.col("n_all") + STRENGTH) / (F.col("n_target") + STRENGTH))).otherwise(
+            F.log((F.col("n_target") + of_target) / (F.col("n_all") + of_all)))
+        parts = parts.unionByName(rare.join(F.broadcast(priors), "item", "left")
                                   .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), gain.alias("gain")))
-    total = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
+    sums = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
     scored = (F.col("n_tokens") > 0) & F.lit(bool(words[1].any()))
-    return total.select("doc_id", "n_tokens", F.when(scored, F.col("gain") / F.col("n_tokens")).otherwise(0.0).alias("score"))
+    return sums.select("doc_id", "n_tokens", F.when(scored, F.col("gain") / F.col("n_tokens")).otherwise(0.0).alias("score"))
