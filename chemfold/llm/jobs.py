@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemfold.llm import (byte_cnn, line_dedup, mixing, near_dedup, neighbours, ngram_lm, page_text, phrase_index,
-                          substring_dedup, token_counts)
+from chemfold.llm import (byte_cnn, fill_middle, line_dedup, mixing, near_dedup, neighbours, ngram_lm, page_text,
+                          phrase_index, substring_dedup, token_counts)
 from chemfold.sources.shipping import ship_package
 
 
@@ -98,3 +98,11 @@ def target_likeness_report(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     good = _table(spark, folder, "labels").where((F.col("quality") == 1) & (fold(F.col("doc_id")) != 1))
     return ngram_lm.cross_entropy_difference(_table(spark, folder, "documents"), good)
+
+
+def fill_middle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and restored: forms, lengths and digests."""
+    ship_package(spark)
+    moved = fill_middle.restore_texts(fill_middle.move_middles(_table(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"),
+                        _sha256("restored").alias("restored_sha256"))
