@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemfold.llm import (byte_cnn, fill_middle, line_dedup, mixing, near_dedup, neighbours, ngram_lm, page_text,
-                          phrase_index, substring_dedup, token_counts)
+from chemfold.llm import (byte_cnn, fill_middle, line_dedup, mixing, near_dedup, neighbours, ngram_lm, packing, page_text,
+                          phrase_index, substring_dedup, token_counts, token_ids)
 from chemfold.sources.shipping import ship_package
 
 
@@ -106,3 +106,11 @@ def fill_middle_report(spark: SparkSession, folder: str) -> DataFrame:
     moved = fill_middle.restore_texts(fill_middle.move_middles(_table(spark, folder, "documents")))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"),
                         _sha256("restored").alias("restored_sha256"))
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    ship_package(spark)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_ids.token_pieces(_table(spark, folder, "documents"), tokenizer, 2048, end=0)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
