@@ -7,8 +7,10 @@ such odd sketches differ tell how similar the sets are, most precisely at high s
 Candidates whose sketches agree are confirmed on the full sets.
 
 Large groups are handled without listing their pairs.  Equal sets are one node.  In every shared
-key all documents are first compared with one leader; after that, only documents that are not yet
-in the leader's component are compared with the others of that key.
+key all documents are first compared with one leader, the one that shares most keys with others.  Near
+copies of one text are often less like one another than like that text, and it is the one they share
+most keys with.  After that, only documents that are not yet in the leader's component are compared
+with the others of that key, in blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemfold.llm.components import connected_components
@@ -33,7 +35,7 @@ PARTS = 8192  # of the hash space, one sample from each
 SKETCH_WORDS = 32
 SKETCH_BITS = 64 * SKETCH_WORDS
 ERRORS = 6  # standard errors by which sketches may differ more than expected
-LEADERS = 4  # orders in which documents are picked as leaders
+BLOCK = 512  # documents of a key that are compared with another one in one place
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
 
@@ -137,9 +139,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                      .select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), f"{root}/members")
     nodes = prints.join(members.where("doc_id = head and n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
     keys = nodes.select("doc_id", F.posexplode("bands").alias("at", "band")).distinct()
-    leaders = (keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64(F.col("at") % LEADERS, "doc_id"), "doc_id")).alias("first"))
-               .where("n > 1").select("band", F.col("first.doc_id").alias("leader")))
-    shared = stored(keys.join(leaders, "band"), f"{root}/shared")
+    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    weighed = stored(keys.join(sizes, "band").withColumn("weight", F.sum("n").over(Window.partitionBy("doc_id"))), f"{root}/weighed")
+    leaders = weighed.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("first")).select("band", F.col("first.doc_id").alias("leader"))
+    shared = stored(weighed.drop("weight").join(leaders, "band"), f"{root}/shared")
     candidates = shared.select("doc_id").distinct()
     texts = stored(docs.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{root}/texts")
     about = F.struct("n_shingles", "n_samples", "sketch", "bands").alias("about")
@@ -157,14 +160,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = (shared.join(label_of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
               .join(label_of.select(F.col("doc_id").alias("leader"), F.col("component").alias("main")), "leader", "left")
               .withColumn("main", F.coalesce("main", "leader")))
-    placed = stored(placed.select("band", "at", "doc_id", "component", "main"), f"{root}/members-of-keys")
+    placed = stored(placed.select("band", "at", "n", "doc_id", "component", "main"), f"{root}/members-of-keys")
     apart = placed.where("component <> main")
     placed = placed.join(apart.select("band").distinct(), "band", "left_semi").join(sketches, "doc_id")
-    placed = stored(placed.select("band", "at", "doc_id", "component", "main", "about"), f"{root}/placed")
-    one = placed.where("component <> main").select("band", "at", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("about").alias("about_a"))
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), "main", F.col("about").alias("about_b"))
+    placed = stored(placed.select("band", "at", "n", "doc_id", "component", "main", "about"), f"{root}/placed")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    one = placed.where("component <> main").select("band", "at", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("about").alias("about_a"))
+    other = placed.select("band", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"), "main", F.col("about").alias("about_b"))
     first_key = reduce(Column.__and__, ((F.col("at") <= i) | (F.col("about_a.bands")[i] != F.col("about_b.bands")[i]) for i in range(BANDS)))
-    rest = (one.join(other, (one["band"] == other["band"]) & (F.col("component_a") != F.col("component_b"))
+    rest = (one.join(other, (one["band"] == other["band"]) & (one["block"] == other["block"]) & (F.col("component_a") != F.col("component_b"))
                      & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))) & first_key & agree)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
     more = stored(_confirm(rest, texts, size, percent), f"{root}/links-rest")

@@ -75,6 +75,25 @@ def test_near_duplicates(docs):
     assert got == plain.near_duplicates(pairs(docs))
 
 
+@pytest.mark.parametrize("n", [200, 400])
+def test_near_copies_are_compared_with_their_original(spark, scratch, monkeypatch, n):
+    """Copies that are like the original but not like one another: pairs grow with their number, not its square."""
+    rng, confirmed = np.random.default_rng(n), []
+    original = [f"w{i}" for i in range(300)]
+
+    def copy(i):
+        words = list(original)
+        for at in rng.choice(300, 15, replace=False):
+            words[at] = f"c{i}-{at}"
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(1000, " ".join(original))] + [(i, copy(i)) for i in range(n)], "doc_id long, text string")
+    confirm = near_dedup._confirm
+    monkeypatch.setattr(near_dedup, "_confirm", lambda pairs, *rest: confirmed.append(pairs.count()) or confirm(pairs, *rest))
+    got = near_dedup.near_duplicates(docs, 2, 80).collect()
+    assert {r.component_id for r in got} == {0} and sum(confirmed) <= 3 * n
+
+
 def test_sketches_keep_pairs_at_the_limit(spark):
     """Sets that are exactly 0.8 similar pass, whatever their size."""
     rng, rows = np.random.default_rng(5), []
