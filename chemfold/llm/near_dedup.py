@@ -88,6 +88,9 @@ def similar_sketches(a: Column, b: Column, similarity: float) -> Column:
     share.  The limit lies ``ERRORS`` standard errors of sampling and folding above the expected bits.
     How many parts the union occupies varies too.  In small sets few samples are lost, in steps of whole
     bits, so the standard error counts as two bits at least.
+
+    Whatever the chances, sketches differ in no more bits than samples, and the samples in no more than the
+    sets do plus the shingles that aren't samples.  For small sets that limit is the lower one.
     """
     union = (a["n_shingles"] + b["n_shingles"]) / (1 + similarity)
     parts = PARTS * (1 - F.exp(-union / PARTS))
@@ -99,7 +102,9 @@ def similar_sketches(a: Column, b: Column, similarity: float) -> Column:
     fill = apart / SKETCH_BITS
     left = F.exp(-4 * fill)
     folding = SKETCH_BITS * ((1 - left) / 4 - fill * left)
-    limit = SKETCH_BITS / 2 * (1 - F.exp(-2 * fill)) + ERRORS * F.sqrt(F.greatest(folding + left * sampling, F.lit(4.0)))
+    likely = SKETCH_BITS / 2 * (1 - F.exp(-2 * fill)) + ERRORS * F.sqrt(F.greatest(folding + left * sampling, F.lit(4.0)))
+    certain = union * (1 - similarity) + (a["n_shingles"] - a["n_samples"]) + (b["n_shingles"] - b["n_samples"]) + 1e-6
+    limit = F.least(likely, certain)
     return sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0)) <= limit
 
 
