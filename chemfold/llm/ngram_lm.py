@@ -1,8 +1,9 @@
 """Scoring documents by cross-entropy difference between two n-gram models.
 
-A target model and a background model share one vocabulary, all words of the corpus.  Both are word bigram models smoothed with their unigrams, counted over all
-texts.  A document's score is the mean over its words of the loss under the background model minus the
-loss under the target model: above zero, the text is more like the target.
+A target model and a background model share one vocabulary, all words of the corpus.  Both are word
+bigram models smoothed with their unigrams, counted over all texts.  A document's score is the mean over
+its words of the loss under the background model minus the loss under the target model: above zero, the
+text is more like the target.
 
 The tables of words and bigrams grow with the corpus, so they are never gathered.  Only the counts of the
 most frequent words are known to all tasks.  Each document's bigrams are shuffled, counted and scored
@@ -27,7 +28,8 @@ from chemfold.session import new_run_dir
 
 SIZE = 1 << 15  # tokens; 0 stands before a text's first word
 RARE = SIZE - 1  # the token of words that aren't listed, which go by their codes
-FREQUENT = 512
+FREQUENT = 2048
+MOST_TARGETS = 1_000_000  # ids sent to all tasks; of more, the marks are joined in a shuffle
 STRENGTH = 5.0  # counts that the unigrams add to each bigram
 
 
@@ -37,79 +39,73 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"word": words, "n": n})
 
 
-def _encode(words: np.ndarray):
-    """Turn texts into tokens, two bytes each, and codes of rare words; ``words`` lists the others by rank."""
-    order = np.argsort(words)
-    known = words[order]
+class _Reader:
+    """Turns texts into tokens; ``words`` lists the codes of those that have one, by rank."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, words: np.ndarray):
+        self.order = np.argsort(words)
+        self.known = words[self.order]
+
+    def bigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, preceding token, token and code of every word in a batch."""
+        codes, starts = word_codes(batch["text"], lower=True)
+        tokens = np.full(len(codes), RARE, np.int64)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, codes.view(np.int64)), len(self.known) - 1)
+            tokens = np.where(self.known[at] == codes.view(np.int64), self.order[at] + 1, RARE)
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+        before = np.concatenate([np.zeros(1, np.int64), tokens])[:-1]
+        before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
+        return rows, before, tokens, codes
+
+
+def _bounded_counts(reader: _Reader):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of frequent bigrams, then of words, then of preceding words, in one row of cells."""
+        total = np.zeros((2, FREQUENT ** 2 + 2 * SIZE), np.int64)
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            codes, starts = word_codes(batch["text"], lower=True)
-            tokens = np.full(len(codes), RARE, np.uint16)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, codes.view(np.int64)), len(known) - 1)
-                tokens = np.where(known[at] == codes.view(np.int64), order[at] + 1, RARE).astype(np.uint16)
-            texts = [tokens[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-            rare = [codes[a:b][tokens[a:b] == RARE].tobytes() for a, b in zip(starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), pa.array(rare, pa.binary())],
-                                             ["doc_id", "tokens", "rare"])
-    return encode
-
-
-def _bigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, preceding token and token of every word in a batch."""
-    texts = [np.frombuffer(t, np.uint16) for t in batch["tokens"].to_pylist()]
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    tokens = np.concatenate([np.zeros(0, np.uint16), *texts]).astype(np.int64)
-    before = np.concatenate([np.zeros(1, np.int64), tokens])[:-1]
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
-    return rows, before, tokens
-
-
-def _bounded_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of frequent bigrams, then of words, then of preceding words, in one row of cells."""
-    total = np.zeros((2, FREQUENT ** 2 + 2 * SIZE), np.int64)
-    for batch in (part for whole in batches for part in slices(whole, "tokens")):
-        rows, before, tokens = _bigrams(batch)
-        often = np.maximum(before, tokens) < FREQUENT
-        marked = batch["target"].to_numpy(zero_copy_only=False)[rows].astype(bool)
-        for row, chosen in enumerate((slice(None), marked)):
-            a, b, c = before[chosen], tokens[chosen], often[chosen]
-            cells = np.concatenate([a[c] * FREQUENT + b[c], FREQUENT ** 2 + b, FREQUENT ** 2 + SIZE + a])
-            total[row] += np.bincount(cells, minlength=total.shape[1])
-    seen = np.flatnonzero(total[0])
-    yield pa.RecordBatch.from_pydict({"cell": seen, "n": total[0, seen], "n_target": total[1, seen]})
-
-
-def _rare_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bigrams with a word beyond the frequent ones, and rare words before another word, by document.
-
-    ``key`` and ``item`` tell them apart.  Where the last word is rare, it is the key and the word before
-    it the item; else the bigram is the key and its last token the item.  Preceding words have item -1.
-    """
-    for batch in (part for whole in batches for part in slices(whole, "tokens", 1 << 21)):
-        rows, before, tokens = _bigrams(batch)
-        codes = tokens.astype(np.uint64)
-        codes[tokens == RARE] = np.frombuffer(b"".join(batch["rare"].to_pylist()), np.uint64)
-        last = np.concatenate([np.zeros(1, np.uint64), codes])[:-1]
-        last[before == 0] = 0
-        counted, ahead = np.maximum(before, tokens) >= FREQUENT, before == RARE
-        rare = tokens == RARE
-        hashed = mix(~last)  # never as small as a token
-        key = np.where(rare, codes, mix(hashed + codes))
-        item = np.where(rare, hashed, codes)
-        row = np.concatenate([rows[counted], rows[ahead]])
-        key = np.concatenate([key[counted], hashed[ahead]]).view(np.int64)
-        item = np.concatenate([item[counted].view(np.int64), np.full(int(ahead.sum()), -1)])
-        order = np.lexsort((item, key, row))
-        row, key, item = row[order], key[order], item[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1]) | (item[1:] != item[:-1])
-        first = np.flatnonzero(new)
-        of = pa.array(row[first])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(of), pa.array(key[first]), pa.array(item[first]),
-             pa.array(np.diff(np.append(first, len(row))).astype(np.int32)), batch["target"].take(of)], ["doc_id", "key", "item", "n", "target"])
+            rows, before, tokens, _ = reader.bigrams(batch)
+            often = np.maximum(before, tokens) < FREQUENT
+            marked = batch["target"].to_numpy(zero_copy_only=False)[rows].astype(bool)
+            for row, chosen in enumerate((slice(None), marked)):
+                a, b, c = before[chosen], tokens[chosen], often[chosen]
+                cells = np.concatenate([a[c] * FREQUENT + b[c], FREQUENT ** 2 + b, FREQUENT ** 2 + SIZE + a])
+                cells, n = np.unique(cells, return_counts=True)
+                total[row, cells] += n
+        seen = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_pydict({"cell": seen, "n": total[0, seen], "n_target": total[1, seen]})
+    return count
+
+
+def _rare_bigrams(reader: _Reader):
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bigrams with a word beyond the frequent ones, by document.
+
+        ``key`` and ``item`` tell them apart.  Where the last word is rare, it is the key and the word before it
+        the item, and ``ahead`` counts how often yet another word follows; else the bigram is the key and its last token the item.
+        """
+        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 22)):
+            row, before, tokens, words = reader.bigrams(batch)
+            rare = tokens == RARE
+            codes = np.where(rare, words, tokens.astype(np.uint64))
+            last = np.concatenate([np.zeros(1, np.uint64), codes])[:-1]
+            last[before == 0] = 0
+            ahead = rare & np.append(row[1:] == row[:-1], [False] * min(len(row), 1))
+            hashed = mix(~last)  # never as small as a token
+            counted = np.maximum(before, tokens) >= FREQUENT
+            key = np.where(rare, codes, mix(hashed + codes))[counted].view(np.int64)
+            item = np.where(rare, hashed, codes)[counted].view(np.int64)
+            row, ahead = row[counted], ahead[counted]
+            order = np.lexsort((item, key, row))
+            row, key, item, ahead = row[order], key[order], item[order], np.concatenate([[0], np.cumsum(ahead[order])])
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1]) | (item[1:] != item[:-1])
+            ends = np.append(np.flatnonzero(new), len(row))
+            of = pa.array(row[ends[:-1]])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(of), pa.array(key[ends[:-1]]), pa.array(item[ends[:-1]]), pa.array(np.diff(ends).astype(np.int32)),
+                 pa.array(np.diff(ahead[ends]).astype(np.int32)), batch["target"].take(of)], ["doc_id", "key", "item", "n", "ahead", "target"])
+    return collect
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -126,13 +122,16 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     n_words = counted.count()
     ranked = counted.orderBy(F.desc("n"), "word").limit(RARE - 1).select("word").toPandas()["word"].to_numpy(np.int64)
     marks = targets.select("doc_id", F.lit(True).alias("target")).distinct()
-    encoded = stored(docs.mapInArrow(_encode(ranked), docs.select("doc_id", F.lit(b"").alias("tokens"), F.lit(b"").alias("rare")).schema)
-                     .join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False))), f"{root}/encoded")
-
-    cells = (encoded.mapInArrow(_bounded_counts, "cell long, n long, n_target long")
-             .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
+    few = marks.count() <= MOST_TARGETS
+    marked = docs.join(F.broadcast(marks) if few else marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    if not few:
+        marked = stored(marked, f"{root}/marked")
+    reader = _Reader(ranked)
+
+    cells = (marked.mapInArrow(_bounded_counts(reader), "cell long, n long, n_target long")
+             .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
     table = np.zeros((2, FREQUENT ** 2 + 2 * SIZE))
-    table[:, cells["cell"]] = cells["n"], cells["n_target"]
+    table[:, cells["cell"].to_numpy()] = cells["n"].to_numpy(), cells["n_target"].to_numpy()
     frequent, words, before = np.split(table, [FREQUENT ** 2, FREQUENT ** 2 + SIZE], axis=1)
     total = words.sum(1, keepdims=True) + max(n_words, 1)
     prior = STRENGTH * (words + 1) / total
@@ -143,8 +142,8 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_context, of_pair = model.value
-        for batch in (part for whole in batches for part in slices(whole, "tokens")):
-            rows, a, b = _bigrams(batch)
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            rows, a, b, _ = reader.bigrams(batch)
             often = np.maximum(a, b) < FREQUENT
             gain = of_context[a]
             gain[often] += of_pair[a[often] * FREQUENT + b[often]]
@@ -152,21 +151,22 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
                 [batch["doc_id"], pa.array(np.bincount(rows, minlength=batch.num_rows)),
                  pa.array(np.bincount(rows, gain, batch.num_rows).astype(float))], ["doc_id", "n_tokens", "gain"])
 
-    columns = encoded.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("gain")).schema
-    parts = encoded.mapInArrow(score_frequent, columns)
+    columns = marked.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("gain")).schema
+    parts = marked.mapInArrow(score_frequent, columns)
     if words[1].any():
-        rare = encoded.mapInArrow(_rare_bigrams, encoded.select("doc_id", F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("item"),
-                                                                F.lit(0).alias("n"), "target").schema)
-        n_target = F.when(F.col("target"), F.col("n")).otherwise(0)
+        whole = F.lit(0).cast("long")
+        rare = marked.mapInArrow(_rare_bigrams(reader), marked.select("doc_id", whole.alias("key"), whole.alias("item"), F.lit(0).alias("n"), F.lit(0).alias("ahead"), "target").schema)
         word, same = Window.partitionBy("key"), Window.partitionBy("key", "item")
+        in_target = lambda name: F.when(F.col("target"), F.col(name)).otherwise(0)
         rare = (rare.repartition("key").sortWithinPartitions("key", "item")
-                .select("doc_id", "item", "n", F.sum("n").over(word).alias("word_all"), F.sum(n_target).over(word).alias("word_target"),
-                        F.sum("n").over(same).alias("n_all"), F.sum(n_target).over(same).alias("n_target")))
+                .select("doc_id", "item", "n", "ahead", F.sum("n").over(word).alias("word_all"), F.sum(in_target("n")).over(word).alias("word_target"),
+                        F.sum("ahead").over(word).alias("ahead_all"), F.sum(in_target("ahead")).over(word).alias("ahead_target"),
+                        F.sum("n").over(same).alias("n_all"), F.sum(in_target("n")).over(same).alias("n_target")))
         priors = spark.createDataFrame(list(zip(range(RARE), *prior[:, :RARE].tolist())), "item long, of_all double, of_target double")
         of_all, of_target = (F.coalesce(listed, STRENGTH * (F.col(n) + 1) / float(size))
                              for listed, n, size in zip(("of_all", "of_target"), ("word_all", "word_target"), total[:, 0]))
-        gain = F.col("n") * F.when(F.col("item") == -1, F.log((F.col("n_all") + STRENGTH) / (F.col("n_target") + STRENGTH))).otherwise(
-            F.log((F.col("n_target") + of_target) / (F.col("n_all") + of_all)))
+        gain = (F.col("n") * F.log((F.col("n_target") + of_target) / (F.col("n_all") + of_all))
+                + F.col("ahead") * F.log((F.col("ahead_all") + STRENGTH) / (F.col("ahead_target") + STRENGTH)))
         parts = parts.unionByName(rare.join(F.broadcast(priors), "item", "left")
                                   .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), gain.alias("gain")))
     sums = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
