@@ -82,19 +82,23 @@ def _rare_bigrams(reader: _Reader):
         """Bigrams with a word beyond the frequent ones, by document.
 
         ``key`` and ``item`` tell them apart.  Where the last word is rare, it is the key and the word before it
-        the item, and ``ahead`` counts how often yet another word follows; else the bigram is the key and its last token the item.
+        the item, and ``ahead`` counts how often yet another word follows; else the bigram is the key, with its
+        last token in the lowest bits, and there is no item.  ``counts`` packs ``ahead``, ``target`` and ``n``: what differs little from row to row
+        stands together, so that these many rows compress well.
         """
         for batch in (part for whole in batches for part in slices(whole, "text", 1 << 22)):
             row, before, tokens, words = reader.bigrams(batch)
+            target = batch["target"].to_numpy(zero_copy_only=False).astype(np.int64)
             rare = tokens == RARE
             codes = np.where(rare, words, tokens.astype(np.uint64))
             last = np.concatenate([np.zeros(1, np.uint64), codes])[:-1]
             last[before == 0] = 0
             ahead = rare & np.append(row[1:] == row[:-1], [False] * min(len(row), 1))
-            hashed = mix(~last)  # never as small as a token
+            hashed = mix(~last)
             counted = np.maximum(before, tokens) >= FREQUENT
-            key = np.where(rare, codes, mix(hashed + codes))[counted].view(np.int64)
-            item = np.where(rare, hashed, codes)[counted].view(np.int64)
+            token = np.uint64(SIZE - 1)
+            key = np.where(rare, codes, mix(hashed + codes) & ~token | codes)[counted].view(np.int64)
+            item = np.where(rare, (hashed >> np.uint64(24)) + np.uint64(1), np.uint64(0))[counted].view(np.int64)  # 40 bits tell a word's neighbours apart
             row, ahead = row[counted], ahead[counted]
             order = np.lexsort((item, key, row))
             row, key, item, ahead = row[order], key[order], item[order], np.concatenate([[0], np.cumsum(ahead[order])])
@@ -103,8 +107,8 @@ def _rare_bigrams(reader: _Reader):
             ends = np.append(np.flatnonzero(new), len(row))
             of = pa.array(row[ends[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(of), pa.array(key[ends[:-1]]), pa.array(item[ends[:-1]]), pa.array(np.diff(ends).astype(np.int32)),
-                 pa.array(np.diff(ahead[ends]).astype(np.int32)), batch["target"].take(of)], ["doc_id", "key", "item", "n", "ahead", "target"])
+                [batch["doc_id"].take(of), pa.array((np.diff(ahead[ends]) << 32) + (target[row[ends[:-1]]] << 31) + np.diff(ends)),
+                 pa.array(key[ends[:-1]]), pa.array(item[ends[:-1]])], ["doc_id", "counts", "key", "item"])
     return collect
 
 
@@ -155,19 +159,22 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     parts = marked.mapInArrow(score_frequent, columns)
     if words[1].any():
         whole = F.lit(0).cast("long")
-        rare = marked.mapInArrow(_rare_bigrams(reader), marked.select("doc_id", whole.alias("key"), whole.alias("item"), F.lit(0).alias("n"), F.lit(0).alias("ahead"), "target").schema)
+        rare = marked.mapInArrow(_rare_bigrams(reader), marked.select("doc_id", *(whole.alias(name) for name in ("counts", "key", "item"))).schema)
         word, same = Window.partitionBy("key"), Window.partitionBy("key", "item")
         in_target = lambda name: F.when(F.col("target"), F.col(name)).otherwise(0)
+        counts = F.col("counts")
         rare = (rare.repartition("key").sortWithinPartitions("key", "item")
-                .select("doc_id", "item", "n", "ahead", F.sum("n").over(word).alias("word_all"), F.sum(in_target("n")).over(word).alias("word_target"),
+                .select("doc_id", "key", "item", counts.bitwiseAND((1 << 31) - 1).alias("n"), F.shiftright(counts, 32).alias("ahead"),
+                        (counts.bitwiseAND(1 << 31) != 0).alias("target"))
+                .select("doc_id", F.when(F.col("item") == 0, F.col("key").bitwiseAND(SIZE - 1)).alias("token"), "n", "ahead", F.sum("n").over(word).alias("word_all"), F.sum(in_target("n")).over(word).alias("word_target"),
                         F.sum("ahead").over(word).alias("ahead_all"), F.sum(in_target("ahead")).over(word).alias("ahead_target"),
                         F.sum("n").over(same).alias("n_all"), F.sum(in_target("n")).over(same).alias("n_target")))
-        priors = spark.createDataFrame(list(zip(range(RARE), *prior[:, :RARE].tolist())), "item long, of_all double, of_target double")
+        priors = spark.createDataFrame(list(zip(range(RARE), *prior[:, :RARE].tolist())), "token long, of_all double, of_target double")
         of_all, of_target = (F.coalesce(listed, STRENGTH * (F.col(n) + 1) / float(size))
                              for listed, n, size in zip(("of_all", "of_target"), ("word_all", "word_target"), total[:, 0]))
         gain = (F.col("n") * F.log((F.col("n_target") + of_target) / (F.col("n_all") + of_all))
                 + F.col("ahead") * F.log((F.col("ahead_all") + STRENGTH) / (F.col("ahead_target") + STRENGTH)))
-        parts = parts.unionByName(rare.join(F.broadcast(priors), "item", "left")
+        parts = parts.unionByName(rare.join(F.broadcast(priors), "token", "left")
                                   .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), gain.alias("gain")))
     sums = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
     scored = (F.col("n_tokens") > 0) & F.lit(bool(words[1].any()))
