@@ -62,6 +62,20 @@ def nm_threshold(p_threshold: float) -> float:
     return 10.0 ** (9.0 - p_threshold)
 
 
+def _label_rules(comment: Column, relation: Column, nm: Column, active: float, inactive: float) -> list[tuple[str, Column, int]]:
+    """Name, condition and label of every rule, in the order in which they are tried."""
+    form, rel = comment_form(comment), trim_spaces(relation)
+    return [("comment", form.isin(*ACTIVE_COMMENTS), 1), ("comment", form.isin(*INACTIVE_COMMENTS), -1),
+            ("upper_bound", rel.isin(*ACTIVE_RELATIONS) & (nm <= F.lit(nm_threshold(active))), 1),
+            ("lower_bound", rel.isin(*INACTIVE_RELATIONS) & (nm >= F.lit(nm_threshold(inactive))), -1)]
+
+
+def deciding_rule(comment: Column, relation: Column, nm: Column, active: float = 5.5, inactive: float = 4.5) -> Column:
+    """Which rule of :func:`activity_label` gives the label: comment, upper_bound, lower_bound or undecided."""
+    rules = _label_rules(comment, relation, nm, active, inactive)
+    return F.coalesce(*(F.when(condition, name) for name, condition, _ in rules), F.lit("undecided"))
+
+
 def activity_label(comment: Column, relation: Column, nm: Column,
                    active: float = 5.5, inactive: float = 4.5) -> Column:
     """+1 / -1 by the first matching rule, NULL when undecided.
@@ -70,10 +84,5 @@ def activity_label(comment: Column, relation: Column, nm: Column,
     2. an exact or upper-bound value at or below the active threshold;
     3. an exact or lower-bound value at or above the inactive threshold.
     """
-    form = comment_form(comment)
-    rel = trim_spaces(relation)
-    return (F.when(form.isin(*ACTIVE_COMMENTS), F.lit(1))
-            .when(form.isin(*INACTIVE_COMMENTS), F.lit(-1))
-            .when(rel.isin(*ACTIVE_RELATIONS) & (nm <= F.lit(nm_threshold(active))), F.lit(1))
-            .when(rel.isin(*INACTIVE_RELATIONS) & (nm >= F.lit(nm_threshold(inactive))), F.lit(-1))
-            .cast("int"))
+    rules = _label_rules(comment, relation, nm, active, inactive)
+    return F.coalesce(*(F.when(condition, label) for _, condition, label in rules)).cast("int")

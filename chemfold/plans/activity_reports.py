@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemfold.functions.activity import comment_form, comment_verdict, unit_form
+from chemfold.functions.activity import comment_form, comment_verdict, deciding_rule, unit_form
 from chemfold.operators import assays as ops
 from chemfold.tables import read_table
 
@@ -112,6 +112,14 @@ FROM variants GROUP BY activity_id HAVING sum(n) > 1
 """
 
 
+LABEL_RULE_SUMMARY_SQL = _DISTINCT_SQL + """
+SELECT assay_id, CASE
+    WHEN label IS NULL THEN 'undecided'
+    WHEN lower(trim(activity_comment, ' ')) IN ('active', 'inactive', 'not active') THEN 'comment'
+    WHEN label = 1 THEN 'upper_bound' ELSE 'lower_bound' END AS rule, count(*) AS n_measurements
+FROM lab GROUP BY ALL
+"""
+
 def _distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.distinct_activities(read_table(spark, source_dir, "activities"))
 
@@ -212,3 +220,11 @@ def duplicate_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     return (variants.groupBy("activity_id")
             .agg(F.sum("_n").alias("n_copies"), (F.count(F.lit(1)) == 1).alias("identical"))
             .where(F.col("n_copies") > 1))
+
+
+def label_rule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurements per assay and the rule that decides their label, to audit the thresholds."""
+    acts = ops.normalize_activities(ops.distinct_activities(read_table(spark, source_dir, "activities").select(
+        "activity_id", "assay_id", "activity_comment", "standard_relation", "standard_value", "standard_units")))
+    rule = deciding_rule(F.col("activity_comment"), F.col("standard_relation"), F.col("value_nm"))
+    return acts.groupBy("assay_id", rule.alias("rule")).agg(F.count(F.lit(1)).alias("n_measurements"))

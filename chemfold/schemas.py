@@ -54,6 +54,13 @@ KEY_CATALOG = T.StructType([
     T.StructField("min_count", T.IntegerType(), False),
 ])
 
+SCREEN_OUTCOMES = T.StructType([
+    T.StructField("outcome_id", T.LongType(), False),
+    T.StructField("screen_id", T.StringType(), False),
+    T.StructField("substance_id", T.StringType(), False),
+    T.StructField("outcome", T.StringType()),
+])
+
 SOURCE_TABLES = {
     "activities": ACTIVITIES,
     "assays": ASSAYS,
@@ -61,6 +68,8 @@ SOURCE_TABLES = {
     "sdf_records": SDF_RECORDS,
     "cluster_map": CLUSTER_MAP,
     "key_catalog": KEY_CATALOG,
+    "screen_structures": SDF_RECORDS,
+    "screen_outcomes": SCREEN_OUTCOMES,
 }
 
 ATOM = T.StructType([

@@ -83,6 +83,7 @@ ORACLES = [
     ("comment_summary", reports.comment_summary, reports.COMMENT_SUMMARY_SQL),
     ("assay_potency_summary", reports.assay_potency_summary, reports.ASSAY_POTENCY_SUMMARY_SQL),
     ("activity_orphans", reports.activity_orphans, reports.ACTIVITY_ORPHANS_SQL),
+    ("label_rule_summary", reports.label_rule_summary, reports.LABEL_RULE_SUMMARY_SQL),
     ("duplicate_activities", reports.duplicate_activities, reports.DUPLICATE_ACTIVITIES_SQL),
 ]
 
