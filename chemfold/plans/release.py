@@ -417,10 +417,15 @@ def run_release(spark: SparkSession, source_dir: str, run_id: str | None = None,
     return _published(release)
 
 
-def _published(release: Release) -> DataFrame:
-    """Publish a run to the results location of its name, or list it if it is published already."""
+def results_location(release: Release) -> str:
+    """Where a run is published by default: the folder of its name under ``results``."""
     from chemfold.session import runs_root
-    results_dir = os.path.join(runs_root(release.spark), "results", os.path.basename(release.run_dir))
+    return os.path.join(runs_root(release.spark), "results", os.path.basename(release.run_dir))
+
+
+def _published(release: Release) -> DataFrame:
+    """Publish a run to its results location, or list it if it is published already."""
+    results_dir = results_location(release)
     listing = publish.published(release.spark, results_dir)
     return release.publish(results_dir) if listing is None else listing
 
