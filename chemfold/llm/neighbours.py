@@ -95,6 +95,22 @@ def smallest(df: DataFrame, group: list[str], order: list[Column], n: int, sprea
     return part.drop("_part").withColumnRenamed("_rank", "rank")
 
 
+def _search(index: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
+    """``query, found``: for each query, the ``keep`` best of the vectors that share a ``bucket`` with it."""
+    # One row per bucket at most: TABLES times twice the padded length.  Every part of a bucket's queries meets every part of its vectors.
+    count = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias(name))
+    parts = F.broadcast(count(index, "parts").join(count(queries, "query_parts"), "bucket"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    index = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("query_part", each("query_parts"))
+    queries = queries.join(parts, "bucket").withColumn("query_part", F.pmod(F.xxhash64("query"), F.col("query_parts"))).withColumn("part", each("parts"))
+    near = [F.floor(F.col("bucket") / GROUP).alias("group"), "part", "query_part"]
+    found = (queries.select("bucket", "part", "query_part", "query", "vector").groupBy(*near)
+             .cogroup(index.select("bucket", "part", "query_part", "node", "vector").groupBy(*near))
+             .applyInPandas(_compare(keep), "query long, found long, score double"))
+    best = found.groupBy("query", "found").agg(F.max("score").alias("score"))
+    return smallest(best, ["query"], [F.desc("score"), F.col("found")], keep, F.col("found")).select("query", "found")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found for each query.
 
@@ -119,20 +135,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     index = stored(nodes.select("node", "vector", F.explode(_buckets(longest, TABLES, 1)("vector")).alias("bucket")), f"{root}/index")
     asking = stored(nodes.where("asks").select(F.col("node").alias("query"), "vector", _buckets(longest, TABLES, PROBES)("vector").alias("buckets")),
                     f"{root}/queries")
-    queries = asking.select("query", "vector", F.explode("buckets").alias("bucket"))
-    # One row per bucket at most: TABLES times twice the padded length.  Every part of a bucket's queries meets every part of its vectors.
-    count = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias(name))
-    parts = F.broadcast(count(index, "parts").join(count(queries, "query_parts"), "bucket"))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    index = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("query_part", each("query_parts"))
-    queries = queries.join(parts, "bucket").withColumn("query_part", F.pmod(F.xxhash64("query"), F.col("query_parts"))).withColumn("part", each("parts"))
     keep = k + 1  # the query itself is among what it finds
-    near = [F.floor(F.col("bucket") / GROUP).alias("group"), "part", "query_part"]
-    found = (queries.select("bucket", "part", "query_part", "query", "vector").groupBy(*near)
-             .cogroup(index.select("bucket", "part", "query_part", "node", "vector").groupBy(*near))
-             .applyInPandas(_compare(keep + 4), "query long, found long, score double"))
-    best = found.groupBy("query", "found").agg(F.max("score").alias("score"))
-    best = smallest(best, ["query"], [F.desc("score"), F.col("found")], keep + 4, F.col("found")).select("query", "found")
+    best = stored(_search(index, asking.select("query", "vector", F.explode("buckets").alias("bucket")), keep + 4), f"{root}/found")
+    # On small tables, or far from all others, the buckets hold too few vectors: such queries are compared with all of them.
+    enough = min(keep, nodes.count())
+    n_found = best.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
+    short = stored(asking.join(n_found, "query", "left").where(F.coalesce("n", F.lit(0)) < enough).select("query", "vector", F.lit(-1).alias("bucket")), f"{root}/short")
+    if not short.isEmpty():
+        whole = _search(nodes.select("node", "vector", F.lit(-1).alias("bucket")), short, keep + 4)
+        best = best.join(short, "query", "left_anti").union(whole)
     vector_of = lambda name: nodes.select(F.col("node").alias(name), F.col("vector").alias(f"{name}_vector"))
     scored = (best.join(vector_of("query"), "query").join(vector_of("found"), "found")
               .select("query", "found", inner_product(F.col("query_vector"), F.col("found_vector")).alias("score")))
