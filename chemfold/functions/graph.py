@@ -365,9 +365,38 @@ def pair_distances(g: Column, dm: Column) -> Column:
 
 
 def distance_profile(g: Column) -> Column:
-    """``map<distance, n_pairs>`` over unordered heavy-atom pairs of one fragment."""
-    return let(distance_matrix(g), lambda dm: run_length_counts(
-        F.transform(pair_distances(g, dm), lambda x: F.lpad(x["d"].cast("string"), 6, "0"))))
+    """``map<distance, n_pairs>`` over unordered heavy-atom pairs of one fragment.
+
+    64 atoms are searched from at once: each atom has a mask of those that reach it within ``k`` bonds.  Its
+    neighbours' masks together with its own hold for ``k + 1`` bonds, and the bits that a step adds are the pairs
+    at that distance.
+    """
+    n = F.size(g["el"])
+    total = lambda masks: F.aggregate(masks, F.lit(0).cast("long"), lambda a, m: a + F.bit_count(m))
+
+    def reached(nv: Column, block: Column) -> Column:
+        """Pairs within 0, 1, 2, ... bonds of the atoms in a block of 64, until no more are reached."""
+        start = F.transform(g["el"], lambda _, i: F.when(F.floor(i / 64) == block, F.call_function(
+            "shiftleft", F.lit(1).cast("long"), (i % 64).cast("int"))).otherwise(F.lit(0).cast("long")))
+
+        def step(acc: Column, _: Column) -> Column:
+            grown = F.transform(acc["masks"], lambda m, i: F.aggregate(nv[i], m, lambda a, u: a.bitwiseOR(acc["masks"][u])))
+            return F.when(acc["done"], acc).otherwise(let(grown, lambda masks: let(total(masks), lambda t: F.struct(
+                masks.alias("masks"), F.concat(acc["totals"], F.array(t)).alias("totals"), (t == F.element_at(acc["totals"], -1)).alias("done")))))
+
+        init = F.struct(start.alias("masks"), F.array(total(start)).alias("totals"), F.lit(False).alias("done"))
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step)["totals"]
+
+    def profile(blocks: Column) -> Column:
+        levels = F.array_max(F.transform(blocks, F.size))
+        within = F.transform(F.sequence(F.lit(1), levels), lambda d: F.aggregate(
+            blocks, F.lit(0).cast("long"), lambda a, t: a + F.element_at(t, F.least(d, F.size(t)))))
+        return let(within, lambda w: F.map_from_entries(F.filter(F.transform(F.slice(w, 2, F.size(w)), lambda x, i: F.struct(
+            F.lpad((i + 1).cast("string"), 6, "0").alias("key"), ((x - w[i]) / 2).alias("value"))), lambda e: e["value"] > 0)))
+
+    near = F.transform(g["nbr"], lambda es: F.transform(es, lambda e: e["v"]))
+    last = F.floor(F.greatest(n - 1, F.lit(0)) / 64)
+    return let(near, lambda nv: let(F.transform(F.sequence(F.lit(0).cast("long"), last), lambda block: reached(nv, block)), profile))
 
 
 # -------------------------------------------------------- pharmacophores ----

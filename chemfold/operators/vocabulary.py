@@ -43,6 +43,26 @@ def build_vocabulary(df: DataFrame, features: list[str], min_df: int = 2,
             .select("feature", "key", "doc_freq", (F.col("_gid") - F.col("_first")).cast("int").alias("id")))
 
 
+def extend_vocabulary(old: DataFrame, df: DataFrame, features: list[str], min_df: int = 2,
+                      key_cols=("dataset", "mol_id")) -> DataFrame:
+    """``feature, key, id, doc_freq, is_new``: the vocabulary ``old``, extended by the keys of ``df``.
+
+    Keys of ``old`` keep their ids, even if no compound of ``df`` has them any more, so models trained on
+    them stay usable.  Keys that ``df`` adds are numbered on, by doc_freq descending, then key.
+    """
+    key_cols = [c for c in key_cols if c in df.columns]
+    freq = _exploded(df, features, key_cols).groupBy("feature", "key").agg(F.count(F.lit(1)).alias("doc_freq")).checkpoint()
+    kept = old.select("feature", "key", "id").join(freq, ["feature", "key"], "left").select(
+        "feature", "key", "id", F.coalesce("doc_freq", F.lit(0)).alias("doc_freq"), F.lit(False).alias("is_new"))
+    added = dense_index(freq.where(F.col("doc_freq") >= min_df).join(old, ["feature", "key"], "left_anti"),
+                        [F.col("feature"), F.col("doc_freq").desc(), F.col("key")], "_gid")
+    begins = added.groupBy("feature").agg(F.min("_gid").alias("_first")).join(
+        old.groupBy("feature").agg((F.max("id") + 1).alias("_size")), "feature", "left")
+    number = F.col("_gid") - F.col("_first") + F.coalesce("_size", F.lit(0))
+    return kept.unionByName(added.join(F.broadcast(begins), "feature").select(  # a row for each feature
+        "feature", "key", number.cast("int").alias("id"), "doc_freq", F.lit(True).alias("is_new")))
+
+
 def vocabulary_sizes(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("size"))
 
