@@ -103,8 +103,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, chunks: int =
     return train(data.reshape(len(rows), chunks, size), rows["label"].to_numpy(np.float32))
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """All columns of ``docs`` and ``score``, the probability of good quality of the whole text."""
+def score_quality(docs: DataFrame, network: ByteNetwork, name: str = "score") -> DataFrame:
+    """All columns of ``docs`` and, as column ``name``, the probability of good quality of the whole text."""
     model = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
@@ -112,4 +112,4 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         for texts in batches:
             yield texts.map(model.value.score, na_action=None).astype("float64")
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(name, score("text"))

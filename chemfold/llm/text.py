@@ -29,6 +29,14 @@ def split_words(text: Column, separators: str, edges: str) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, separators))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table to shared storage and read it back, cutting the lineage."""
     df.write.parquet(path)
