@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemfold.llm import byte_cnn, jobs, line_dedup, mixing, near_dedup, phrase_index
-from chemfold.llm.text import stored
+from chemfold.llm.text import free_name, stored
 from chemfold.session import new_run_dir
 from chemfold.sources.shipping import ship_package
 
@@ -20,15 +20,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier gives at least an even chance of being good."""
     ship_package(spark)
     network = jobs.quality_network(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return byte_cnn.score_quality(docs, network).where("score >= 0.5").drop("score")
+    score = free_name(docs, "score")
+    return byte_cnn.score_quality(docs, network, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that earlier ones have; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias("kept"))
-    text = F.coalesce("kept", "text")
+    left = free_name(docs, "left")
+    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias(left))
+    text = F.coalesce(left, "text")
     return (docs.join(kept, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")).cast("long"))
+            .withColumn("n_chars", F.when(F.col(left).isNull(), F.col("n_chars")).otherwise(F.length(left)).cast("long"))
             .select(docs.columns))
 
 
