@@ -18,7 +18,7 @@ def write_shuffled(rows: DataFrame, path: str, seed: int = 0, n_files: int = 16)
     ids = ["dataset", "mol_id", "fold"]
     ranked = dense_index(rows.select(ids), [F.col("fold"), F.xxhash64(F.lit(seed), "dataset", "mol_id"), F.col("dataset"), F.col("mol_id")], "rank")
     folds = sorted(ranked.groupBy("fold").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).collect())  # a row for each fold
-    places, total = F.lit(None), 0
+    places, total = F.lit(None).cast("struct<file: int, position: bigint>"), 0
     for fold, first, n in folds:
         files, at = min(n, n_files), F.col("rank") - first
         places = F.when(F.col("fold") == fold, F.struct((total + at % files).cast("int").alias("file"), F.floor(at / files).alias("position"))).otherwise(places)

@@ -50,6 +50,8 @@ def test_shuffled_records(spark, scratch):
     a, b, c = ({r.mol_id: tuple(r)[1:] for r in stored_order(spark, f"{scratch}/{name}").collect()} for name in "abc")
     assert a == b != c and a.keys() == c.keys() == {r[1] for r in rows}
     assert sorted(map(tuple, read_tfrecords(spark, f"{scratch}/a", df.schema).collect())) == sorted(rows)
+    write_shuffled(df.where("false"), f"{scratch}/none")
+    assert stored_order(spark, f"{scratch}/none").count() == 0
     sizes = defaultdict(Counter)
     for fold, file_no, _ in a.values():
         sizes[fold][file_no] += 1
