@@ -20,6 +20,18 @@ def index_assays(labels: DataFrame, dataset: str | None = "ChEMBL") -> DataFrame
     return dense_index(assays, [F.col("dataset"), F.col("assay_id")], "assay_idx")
 
 
+def extend_assay_index(old: DataFrame, labels: DataFrame) -> DataFrame:
+    """``dataset, assay_id, assay_idx``: the index ``old``, followed by the assays that only ``labels`` has.
+
+    Assays of ``old`` keep their numbers, even without labels; the others take the next ones in ascending order.
+    """
+    added = labels.select("dataset", "assay_id").distinct().join(old, ["dataset", "assay_id"], "left_anti")
+    size = old.agg((F.coalesce(F.max("assay_idx"), F.lit(-1)) + 1).alias("_size"))  # one row
+    numbered = dense_index(added, [F.col("dataset"), F.col("assay_id")], "_rank").join(F.broadcast(size))
+    return old.select("dataset", "assay_id", "assay_idx").unionByName(
+        numbered.select("dataset", "assay_id", (F.col("_rank") + F.col("_size")).cast("int").alias("assay_idx")))
+
+
 def label_vectors(labels: DataFrame, assay_index: DataFrame) -> DataFrame:
     """One row per compound: ``labels`` as (assay_idx, label) pairs sorted by assay_idx.
 
