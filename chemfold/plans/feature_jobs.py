@@ -21,10 +21,6 @@ def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return Release.shared(spark, source_dir).valid_graphs().select("mol_id", "atoms", "bonds", "graph", "DFS8")
 
 
-def _merged(release: Release) -> DataFrame:
-    return release.merged().select("dataset", "mol_id", "labels", "atoms", "bonds")
-
-
 def _graph_col(df: DataFrame, name: str, fn) -> DataFrame:
     return FT.with_graph(df).select("mol_id", let(F.col(FT.GRAPH), fn).alias(name))
 
@@ -125,7 +121,7 @@ def fold_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- merged-compound features ----------------------------------------------------
 
 def _feature(spark: SparkSession, source_dir: str, fn, name: str) -> DataFrame:
-    return fn(_merged(Release.shared(spark, source_dir))).select("mol_id", name)
+    return fn(Release.shared(spark, source_dir).graphs().select("mol_id", FT.GRAPH)).select("mol_id", name)
 
 
 def ecfc4(spark: SparkSession, source_dir: str) -> DataFrame:
