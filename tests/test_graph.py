@@ -123,3 +123,17 @@ def test_dfs8_laws(real):
         assert singles == len(els)
         n_bonds = sum(len(v) for v in adj.values()) // 2
         assert sum(v for k, v in r.DFS8.items() if sum(k.count(c) for c in "-=#:~") == 1) == n_bonds
+
+
+def ring_chain(n):
+    """A made-up chain of ``n`` atoms with a ring at its start and an atom of its own at the end."""
+    return brute.molecule(" ".join("CNOCS"[i % 5] for i in range(n)), [(i, i + 1, 1 + i % 2) for i in range(n - 2)] + [(0, 5, 1)])
+
+
+def test_paths_of_many_compounds_at_once(spark):
+    rows = [(f"{k}{i}", a, b) for i in range(40) for k, (a, b) in [*MOLS.items(), ("chain", ring_chain(90)), ("none", ([], []))]]
+    df = FT.with_paths(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    plain = let(F.col("graph"), lambda g: G.path_counts(g, 8))
+    got = df.select(F.map_entries("DFS8").alias("paths"), F.map_entries(plain).alias("plain")).collect()
+    assert len(got) == len(rows) and all(r.paths == r.plain for r in got)
+    assert "ArrowEvalPython" in df._jdf.queryExecution().executedPlan().toString()
