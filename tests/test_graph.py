@@ -1,5 +1,8 @@
 """Graph preparation and molecular features against hand-worked values and brute force."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +140,30 @@ def test_paths_of_many_compounds_at_once(spark):
     got = df.select(F.map_entries("DFS8").alias("paths"), F.map_entries(plain).alias("plain")).collect()
     assert len(got) == len(rows) and all(r.paths == r.plain for r in got)
     assert "ArrowEvalPython" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_type_pairs_of_compounds_over_several_blocks(spark):
+    drawn = {n: ring_chain(n) for n in (7, 64, 65, 150)}
+    df = FT.with_graph(spark.createDataFrame([(str(n), *x) for n, x in drawn.items()], SCHEMA))
+    types, levels = let(F.col("graph"), lambda g: G.atom_types(g)), let(F.col("graph"), lambda g: G.distance_levels(g))
+    for r in FT.shed(FT.cats2d(df)).select("*", types.alias("types"), levels.alias("levels")).collect():
+        _, adj = brute.heavy_graph(*drawn[int(r.mol_id)])
+        near = {}
+        for start in adj:
+            seen = {start: 0}
+            for a in (order := [start]):
+                for b in adj[a]:
+                    if b not in seen:
+                        seen[b] = seen[a] + 1
+                        order.append(b)
+            near |= {(start, b): d for b, d in seen.items()}
+        assert near == {(i, 64 * block + bit): d for block, level in enumerate(r.levels) for d, atoms in enumerate(level)
+                        for i, bits in enumerate(atoms) for bit in range(64) if bits >> bit & 1}
+        pairs = Counter((*sorted((x, y)), d) for (a, b), d in near.items() if a < b for x in r.types[a] for y in r.types[b])
+        assert {k: n for k, n in r.CATS2D.items() if not k.endswith(":0")} == {
+            f"{x}-{y}:{d}": n for (x, y, d), n in pairs.items() if d <= 9 and "R" not in (x, y)}
+        spread = {}
+        for (x, y, d), n in pairs.items():
+            if x in "ADLR" and y in "ADLR":
+                spread.setdefault(f"{x}-{y}", Counter())[min(d, 20)] += n
+        assert r.SHED == pytest.approx({k: math.exp(-sum(n / c.total() * math.log(n / c.total()) for n in c.values())) for k, c in spread.items()})
