@@ -142,6 +142,13 @@ def test_paths_of_many_compounds_at_once(spark):
     assert "ArrowEvalPython" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_path_bits_follow_from_stored_paths(spark):
+    df = FT.with_paths(spark.createDataFrame([("x", *ring_chain(20))], SCHEMA))
+    assert FT.path_fp(df).first().rdkit_fp == FT.path_fp(df.drop("DFS8")).first().rdkit_fp != []
+    none = df.withColumn("DFS8", F.create_map().cast("map<string,double>"))
+    assert FT.path_fp(none).first().rdkit_fp == []
+
+
 def test_type_pairs_of_compounds_over_several_blocks(spark):
     drawn = {n: ring_chain(n) for n in (7, 64, 65, 150)}
     df = FT.with_graph(spark.createDataFrame([(str(n), *x) for n, x in drawn.items()], SCHEMA))
