@@ -35,6 +35,7 @@ def test_resumed_run_reuses_committed_record_sets(spark, sf001, scratch):
 def test_joined_graphs_equal_prepared_graphs(spark, sf001, scratch):
     from chemfold.operators.features import with_paths
     release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
+    release.valid_graphs()  # so that the graphs are joined from this stage
     joined = release.graphs()
     prepared = with_paths(release.merged())
     assert joined.columns == prepared.columns
@@ -73,3 +74,10 @@ def test_published_copies_equal_the_run(spark, sf001, scratch):
         assert copy.count() == stage.count() == listing[name] and copy.exceptAll(stage).count() == 0
     with pytest.raises(FileExistsError):
         resumed.publish(scratch + "/results")
+
+
+def test_graphs_of_labelled_compounds_need_no_others(spark, sf001, scratch):
+    release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
+    alone = release.graphs().count()
+    assert alone == release.merged().count() > 0
+    assert not release.has_stage("valid_graphs")
