@@ -81,3 +81,11 @@ def test_graphs_of_labelled_compounds_need_no_others(spark, sf001, scratch):
     alone = release.graphs().count()
     assert alone == release.merged().count() > 0
     assert not release.has_stage("valid_graphs")
+
+
+def test_structures_need_no_path_counts(spark, sf001, scratch):
+    release = Release(spark, sf001, run_dir=scratch + "/run", num_partitions=8, min_compounds=20)
+    assert release.structures().count() == release.valid_compounds().count() > 0
+    assert not release.has_stage("valid_graphs")
+    stored = release.valid_prepared()
+    assert stored.exceptAll(release.valid_graphs().drop("DFS8")).count() == 0
