@@ -1,6 +1,7 @@
 """Graph preparation and molecular features against hand-worked values and brute force."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chemfold.functions import graph as G
 from chemfold.functions.exprs import let
+from chemfold.functions.preparation import prepare_graph
 from chemfold.operators import features as FT
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
 from chemfold.tables import read_table
@@ -174,3 +176,18 @@ def test_type_pairs_of_compounds_over_several_blocks(spark):
             if x in "ADLR" and y in "ADLR":
                 spread.setdefault(f"{x}-{y}", Counter())[min(d, 20)] += n
         assert r.SHED == pytest.approx({k: math.exp(-sum(n / c.total() * math.log(n / c.total()) for n in c.values())) for k, c in spread.items()})
+
+
+def test_graphs_of_many_compounds_are_those_of_each(spark):
+    """Made-up drawings, with bonds from an atom to itself, repeated bonds, hydrogens, charges and fused rings."""
+    rng = random.Random(5)
+    drawn = [("none", [], []), *((name, *mol) for name, mol in MOLS.items())]
+    for i in range(200):
+        n = rng.randrange(1, 24)
+        atoms = [(k, rng.choice(["C", "C", "C", "N", "O", "S", "P", "H", "Cl", "Xx"]), rng.choice([None, 0, 0, 0, 1, -1])) for k in range(n)]
+        drawn.append((str(i), atoms, [(rng.randrange(n), rng.randrange(n), rng.choice([1, 1, 2, 2, 3, 4, 5])) for _ in range(rng.randrange(n + 5))]))
+    df = spark.createDataFrame(drawn, SCHEMA).repartition(3)
+    both = df.select("mol_id", prepare_graph(F.col("atoms"), F.col("bonds")).alias("many"), G.prepare_graph(F.col("atoms"), F.col("bonds")).alias("each")).collect()
+    assert len(both) == len(drawn) and any(len(r.each.rings) > 2 for r in both)
+    for r in both:
+        assert r.many == r.each, r.mol_id
