@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chemfold.functions import graph as G
 from chemfold.functions.exprs import let
+from chemfold.functions.motifs import motif_counts
 from chemfold.functions.preparation import prepare_graph
 from chemfold.operators import features as FT
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
@@ -191,3 +192,13 @@ def test_graphs_of_many_compounds_are_those_of_each(spark):
     assert len(both) == len(drawn) and any(len(r.each.rings) > 2 for r in both)
     for r in both:
         assert r.many == r.each, r.mol_id
+
+
+def test_motifs_of_many_compounds_are_those_of_each(spark):
+    odd = {"none": ([], []), "star": brute.molecule("C F Cl Br I H", [(0, k, 1) for k in range(1, 6)])}
+    df = FT.with_graph(spark.createDataFrame([(name, *mol) for name, mol in (MOLS | odd).items()], SCHEMA).repartition(2))
+    paths = F.create_map().cast("map<string,double>")
+    both = df.select(motif_counts(F.col("graph")).alias("many"), let(F.col("graph"), lambda g: G.motif_counts(g, g["el"], paths)).alias("each")).collect()
+    assert len(both) == len(MOLS) + 2 and any("neighborhood:C(Br,Cl,F)" in r.many for r in both)
+    for r in both:
+        assert r.many == r.each
