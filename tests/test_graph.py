@@ -202,3 +202,18 @@ def test_motifs_of_many_compounds_are_those_of_each(spark):
     assert len(both) == len(MOLS) + 2 and any("neighborhood:C(Br,Cl,F)" in r.many for r in both)
     for r in both:
         assert r.many == r.each
+
+
+def test_pharmacophores_of_many_compounds_are_those_of_each(spark):
+    """Made-up drawings with chains longer than the last distance, fragments, charges, acids and atoms of several types."""
+    rng = random.Random(8)
+    drawn = [("none", [], []), ("long", *ring_chain(40)), *((name, *mol) for name, mol in MOLS.items())]
+    for i in range(150):
+        n = rng.randrange(1, 40)
+        atoms = [(k, rng.choice(["C", "C", "C", "N", "O", "S", "P", "H", "Cl"]), rng.choice([0, 0, 0, 1, -1])) for k in range(n)]
+        drawn.append((str(i), atoms, [(k, max(0, k - rng.choice([1, 1, 1, 2])), rng.choice([1, 1, 2])) for k in range(1, n) if rng.random() < 0.95]))
+    df = FT.with_graph(spark.createDataFrame(drawn, SCHEMA).repartition(3))
+    one = lambda fn: let(F.col("graph"), fn)
+    for r in FT.shed(FT.cats2d(df)).select("mol_id", "CATS2D", "SHED", one(lambda g: G.cats2d(g)).alias("cats"), one(lambda g: G.shed(g)).alias("shed")).collect():
+        assert r.CATS2D == r.cats, r.mol_id
+        assert r.SHED == pytest.approx(r.shed), r.mol_id
