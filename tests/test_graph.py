@@ -11,6 +11,7 @@ from chemfold.functions import graph as G
 from chemfold.functions.exprs import let
 from chemfold.functions.motifs import motif_counts
 from chemfold.functions.preparation import prepare_graph
+from chemfold.functions.structure_codes import structure_code
 from chemfold.operators import features as FT
 from chemfold.operators.compounds import sdf_to_compounds, valid_compounds
 from chemfold.tables import read_table
@@ -217,3 +218,15 @@ def test_pharmacophores_of_many_compounds_are_those_of_each(spark):
     for r in FT.shed(FT.cats2d(df)).select("mol_id", "CATS2D", "SHED", one(lambda g: G.cats2d(g)).alias("cats"), one(lambda g: G.shed(g)).alias("shed")).collect():
         assert r.CATS2D == r.cats, r.mol_id
         assert r.SHED == pytest.approx(r.shed), r.mol_id
+
+
+def test_structure_codes_do_not_depend_on_the_drawing(spark):
+    rng, drawn = random.Random(2), []
+    for name, (atoms, bonds) in [*MOLS.items(), ("chain", ring_chain(40)), ("longer", ring_chain(41))]:
+        for _ in range(4):
+            at = rng.sample(range(len(atoms)), len(atoms))
+            moved = [(at[k], *atom[1:]) for k, atom in enumerate(atoms)]
+            drawn.append((name, sorted(moved), rng.sample([(at[b], at[a], o) for a, b, o in bonds], len(bonds))))
+    df = FT.with_graph(spark.createDataFrame(drawn, SCHEMA).repartition(3))
+    codes = {(r.mol_id, r.code) for r in df.select("mol_id", structure_code(F.col("graph")).alias("code")).collect()}
+    assert len(codes) == len(MOLS) + 2 and len({code for _, code in codes}) == len(MOLS) + 1  # the two drawings of benzene are one structure
