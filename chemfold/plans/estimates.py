@@ -41,16 +41,18 @@ def approx_pactivity_quantiles(spark: SparkSession, source_dir: str) -> DataFram
                     F.col("_q")[2].alias("q75")))
 
 
-def _path_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    valid = Release.shared(spark, source_dir).valid_graphs()
-    return valid.select("mol_id", F.explode_outer(F.map_keys("DFS8")).alias("key"))
+def _path_keys(valid: DataFrame) -> DataFrame:
+    return valid.select(F.explode(F.map_keys("DFS8")).alias("key"))
 
 
 def approx_distinct_path_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact number of valid compounds and the estimated number of distinct DFS8 keys."""
-    return _path_keys(spark, source_dir).agg(
-        F.count_distinct("mol_id").alias("n_compounds"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", PATH_KEYS_LG_K)).cast("double").alias("n_keys_est"))
+    """Exact number of valid compounds and the estimated number of distinct DFS8 keys.
+
+    Compounds and keys are counted apart: together, each compound would get a sketch of its own.
+    """
+    valid = Release.shared(spark, source_dir).valid_graphs()
+    n_keys = F.hll_sketch_estimate(F.hll_sketch_agg("key", PATH_KEYS_LG_K)).cast("double").alias("n_keys_est")
+    return valid.agg(F.count_distinct("mol_id").alias("n_compounds")).crossJoin(_path_keys(valid).agg(n_keys))
 
 
 def approx_frequent_path_keys(spark: SparkSession, source_dir: str, support: float = 0.01) -> DataFrame:
@@ -60,9 +62,8 @@ def approx_frequent_path_keys(spark: SparkSession, source_dir: str, support: flo
     is exact and no more expensive than a sketch merge here; the reported
     frequencies therefore meet any error bound.
     """
-    keys = _path_keys(spark, source_dir)
-    n = keys.select("mol_id").distinct().count()
-    freq = keys.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("_f"))
+    valid = Release.shared(spark, source_dir).valid_graphs()
+    n = valid.select("mol_id").distinct().count()
+    freq = _path_keys(valid).groupBy("key").agg(F.count(F.lit(1)).alias("_f"))
     return freq.where(F.col("_f") >= F.lit(support * n)).select(
         "key", F.col("_f").cast("double").alias("freq_est"))
-

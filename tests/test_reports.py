@@ -3,8 +3,9 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from chemfold.plans import structure_reports, training_reports
+from chemfold.plans import estimates, structure_reports, training_reports
 from chemfold.plans.release import Release
 from tests import brute
 
@@ -82,3 +83,13 @@ def test_folds_of_the_training_set(spark, sf001, merged):
     assert result(training_reports.fold_summary(spark, sf001)) == sorted(want, key=repr)
     want = {(a, f, balance[a, f, 1], balance[a, f, -1]) for a, f, _ in balance}
     assert result(training_reports.fold_label_balance(spark, sf001)) == sorted(want, key=repr)
+
+
+def test_path_keys_are_estimated_by_one_sketch_for_all_compounds(spark, sf001, valid):
+    graphs = Release.shared(spark, sf001).valid_graphs()
+    exact = graphs.select(F.explode(F.map_keys("DFS8"))).distinct().count()
+    got = estimates.approx_distinct_path_keys(spark, sf001)
+    (n_compounds, n_keys), = got.collect()
+    assert n_compounds == len(valid) and n_keys == pytest.approx(exact, rel=0.03)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in plan.splitlines() if "hll_sketch_agg" in step and "keys=[]" not in step]
