@@ -89,3 +89,12 @@ def test_structures_need_no_path_counts(spark, sf001, scratch):
     assert not release.has_stage("valid_graphs")
     stored = release.valid_prepared()
     assert stored.exceptAll(release.valid_graphs().drop("DFS8")).count() == 0
+
+
+def test_labels_are_merged_without_structures(spark, sf001):
+    release = Release(spark, sf001)
+    columns = ["dataset", "mol_id", "record_no", "labels"]
+    rows = lambda df: sorted(map(tuple, df.select(columns).collect()))
+    labels = rows(release.merged_labels())
+    assert labels and not release.has_stage("merged_data")
+    assert labels == rows(release.merged())
