@@ -57,6 +57,7 @@ def test_structural_keys(spark):
     ], "key_set string, bit int, kind string, pattern string, min_count int")
     inline = {r.mol_id: r.fp for r in FT.structural_keys(df, catalog, "k", "fp").collect()}
     assert inline == {"acid": [0, 2, 3], "benzene": [4, 6]}
+    assert {r.mol_id: r.fp for r in FT.structural_keys(FT.with_graph(df), catalog, "k", "fp").collect()} == inline
     # Two sources may use the same id for different compounds.
     sources = df.withColumn("dataset", F.col("mol_id")).withColumn("mol_id", F.lit("M1"))
     assert {r.dataset: r.fp for r in FT.structural_keys(sources, catalog, "k", "fp").collect()} == inline
