@@ -152,3 +152,9 @@ def test_charge_lines_replace_atom_codes(spark):
     texts = [head + "M  END\n", head + "M  CHG  0\nM  END\n", head + "M  END\n> <note>\nM  CHG  1   1  -1\n\n"]
     rows = spark.createDataFrame(list(enumerate(texts)), "i long, record string").select("i", parse_record(F.col("record")).alias("p"))
     assert [r.p.atoms[0].charge for r in rows.orderBy("i").collect()] == [1, 0, 1]
+
+
+def test_id_is_sought_once(spark):
+    """Searching a whole record for its id is slow, so the parser's plan does it for the check and the value only."""
+    df = sdf_to_compounds(spark.createDataFrame([(1, ETHANOL)], "record_no long, record string"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("<chembl_id>") == 2
