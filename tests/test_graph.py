@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chemfold.functions import graph as G
+from chemfold.functions.circles import circular_bits, circular_counts, xxhash64
 from chemfold.functions.exprs import let
 from chemfold.functions.motifs import motif_counts
 from chemfold.functions.preparation import prepare_graph
@@ -230,3 +232,21 @@ def test_structure_codes_do_not_depend_on_the_drawing(spark):
     df = FT.with_graph(spark.createDataFrame(drawn, SCHEMA).repartition(3))
     codes = {(r.mol_id, r.code) for r in df.select("mol_id", structure_code(F.col("graph")).alias("code")).collect()}
     assert len(codes) == len(MOLS) + 2 and len({code for _, code in codes}) == len(MOLS) + 1  # the two drawings of benzene are one structure
+
+
+def test_circular_features_of_many_compounds(spark, sf001):
+    """Environments found for many compounds at once are those of the plain expressions."""
+    df = FT.with_graphs(valid_compounds(sdf_to_compounds(read_table(spark, sf001, "sdf_records"))))
+    both = df.select(circular_counts(F.col("graph"), {"two": 2, "three": 3}).alias("many"), circular_bits(F.col("graph"), 2, 2048).alias("bits"),
+                     let(F.col("graph"), lambda g: G.circular_counts(g, 2)).alias("two"), let(F.col("graph"), lambda g: G.circular_counts(g, 3)).alias("three")).collect()
+    assert len(both) > 1000
+    for r in both:
+        assert list(r.many.two.items()) == list(r.two.items()) and list(r.many.three.items()) == list(r.three.items())
+        assert r.bits == sorted({int(key) % 2048 for key in r.two})
+
+
+def test_hashes_of_texts(spark):
+    texts = ["", "é", *("0123456789|:,-" * 9)[:100].split("|"), *(("ab|1:-7," * 20)[:n] for n in range(130))]
+    want = [r.h for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(F.xxhash64("t").alias("h")).collect()]
+    assert xxhash64(pa.array(texts)).tolist() == want
+    assert xxhash64(pa.array(texts).slice(5, 40)).tolist() == want[5:45]
