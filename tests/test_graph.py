@@ -250,3 +250,9 @@ def test_hashes_of_texts(spark):
     want = [r.h for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(F.xxhash64("t").alias("h")).collect()]
     assert xxhash64(pa.array(texts)).tolist() == want
     assert xxhash64(pa.array(texts).slice(5, 40)).tolist() == want[5:45]
+
+
+def test_paths_are_counted_in_batches(spark):
+    df = FT.dfs8(spark.createDataFrame([("m", *MOLS["ethanol"])], SCHEMA))
+    assert df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") >= 1
+    assert dict(df.first().DFS8) == {"C": 2, "O": 1, "C-C": 1, "C-O": 1, "C-C-O": 1}
